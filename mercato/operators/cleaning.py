@@ -396,6 +396,9 @@ CLEAN_SQL = {
 def with_core_sql(body: str, tables: tuple[str, ...] = tuple(TABLE_ORDER)) -> str:
     """Reference SQL: ``body`` with the named core tables as CTEs."""
     ctes = ",\n".join(f"{t} AS {CLEAN_SQL[t]}" for t in tables)
+    stripped = body.lstrip()
+    if stripped[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{stripped[4:]}"
     return f"WITH {ctes}\n{body}"
 
 

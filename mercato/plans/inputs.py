@@ -9,6 +9,10 @@ from mercato.schemas import FEED_NAMES
 from mercato.sources.feeds import read_feed, read_table
 
 
+# Tables whose rows keep their arrival position: the feeds and the activity stream.
+POSITIONED = [*FEED_NAMES, "customer_activity"]
+
+
 class Inputs:
     """Lazily built DataFrames over the tables under ``root``.
 
@@ -25,7 +29,7 @@ class Inputs:
     def raw(self, name: str) -> DataFrame:
         key = "raw:" + name
         if key not in self._cache:
-            if name in FEED_NAMES:
+            if name in POSITIONED:
                 self._cache[key] = read_feed(self.spark, self.root, name)
             else:
                 self._cache[key] = read_table(self.spark, self.root, name)
