@@ -14,20 +14,31 @@ def sanitize_rating(raw: Column | str) -> Column:
     return F.when(t.rlike(r"^[1-5]\z"), t.cast("int"))
 
 
-def exact_mean(values: Column, places: int, precision: int) -> Column:
-    """Mean of integer values, exact, rounded half away from zero.
+def rounded_ratio(total: Column, count: Column, places: int, precision: int) -> Column:
+    """total / count rounded half away from zero to ``places``, computed exactly.
 
-    Averaging a decimal keeps the arithmetic exact; averaging an integer would
-    go through double.
+    For non-negative totals, round(t / c) at p places equals
+    floor((2 * 10^p * t + c) / (2c)) / 10^p. The floor is taken with integer
+    modulo, so no step rounds; dividing first and rounding again could be off
+    by one unit for large counts. Null when count <= 0.
     """
-    mean = F.avg(values.cast("decimal(10,0)"))
-    return F.round(mean, places).cast(f"decimal({precision},{places})")
+    scale = 10 ** places
+    c = count.cast("long")
+    units = total.cast("long") * F.lit(2 * scale) + c
+    divisor = c * F.lit(2)
+    whole = (units - F.pmod(units, divisor)).cast("decimal(38,0)") / divisor.cast("decimal(38,0)")
+    value = whole.cast("decimal(38,0)") / F.lit(scale).cast("decimal(38,0)")
+    return F.when(c > 0, value.cast(f"decimal({precision},{places})"))
+
+
+def exact_mean(values: Column, places: int, precision: int) -> Column:
+    """Aggregate: mean of integer values rounded half away from zero, exactly."""
+    return rounded_ratio(F.sum(values.cast("long")), F.count(values), places, precision)
 
 
 def mean_from_sum_count(total: Column, count: Column, places: int = 2, precision: int = 3) -> Column:
     """sum / count rounded half away from zero; null when count <= 0."""
-    ratio = F.try_divide(total.cast("decimal(38,6)"), count.cast("decimal(38,0)"))
-    return F.when(count > 0, F.round(ratio, places).cast(f"decimal({precision},{places})"))
+    return rounded_ratio(total, count, places, precision)
 
 
 # Search words and the ratings they imply, tried in this order; the first rule
