@@ -9,7 +9,6 @@ returns a summary DataFrame read back from what it wrote.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from mercato.operators import (
 from mercato.plans.inputs import Inputs
 from mercato.schemas import CORE_NAME, CUSTOMER_DOCUMENT, FEED_NAMES, FEED_SCHEMAS
 from mercato.sources import csv as csv_io
-from mercato.sources.store import Store
+from mercato.sources.store import Store, run_key
 
 DEFAULT_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
 
@@ -32,7 +31,7 @@ def _store(spark: SparkSession, root: str) -> Store:
 
 
 def _run_key(as_of: dt.datetime) -> str:
-    return hashlib.sha1(as_of.isoformat().encode()).hexdigest()[:12]
+    return run_key(as_of.isoformat())
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -13,6 +13,7 @@ rerun never appends twice.
 
 from __future__ import annotations
 
+import hashlib
 import time
 from collections.abc import Mapping
 
@@ -21,6 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 POINTER = "_CURRENT"
 
 
+def run_key(*parts: object) -> str:
+    """A stable name for one run of an append, derived from what identifies the run."""
+    return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:12]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
