@@ -237,8 +237,9 @@ WHERE op = 'I' OR (op = 'U' AND (
 
 PENDING_CHANGES_SQL = """
 SELECT queue_name, entity_id, count(*) AS entries, max(queue_id) AS last_queue_id,
-       arg_max(product, queue_id) AS product, arg_max(customer, queue_id) AS customer,
-       arg_max(review, queue_id) AS review
+       arg_max({'p': product, 'c': customer, 'r': review}, queue_id).p AS product,
+       arg_max({'p': product, 'c': customer, 'r': review}, queue_id).c AS customer,
+       arg_max({'p': product, 'c': customer, 'r': review}, queue_id).r AS review
 FROM sync_queue WHERE sync_status = 'PENDING' GROUP BY 1, 2
 """
 
@@ -247,8 +248,9 @@ _START_KEYS = """(SELECT 'order_items' AS source_table, order_item_id AS row_key
   UNION ALL SELECT 'customers', customer_id FROM customers
   UNION ALL SELECT 'reviews', review_id FROM reviews)"""
 
-_LATEST = """(SELECT source_table, row_key, max(seq) AS last_seq, arg_max(op, seq) AS op,
-    arg_max(after_json, seq) AS after_json FROM change_log
+_LATEST = """(SELECT source_table, row_key, max(seq) AS last_seq,
+    arg_max({'op': op, 'j': after_json}, seq).op AS op,
+    arg_max({'op': op, 'j': after_json}, seq).j AS after_json FROM change_log
   WHERE source_table IN ('order_items', 'products', 'customers', 'reviews') GROUP BY 1, 2)"""
 
 APPLY_CHANGE_LOG_SQL = with_core_sql(f"""
@@ -260,8 +262,8 @@ WHERE l.op IS NULL OR l.op <> 'D'
 """, ("categories", "suppliers", "products", "customers", "orders", "order_items", "reviews"))
 
 RECONCILE_TABLES_SQL = with_core_sql(f"""
-WITH latest AS (SELECT row_key AS product_id, arg_max(op, seq) AS op,
-                       arg_max(after_json, seq) AS j
+WITH latest AS (SELECT row_key AS product_id, arg_max({{'op': op, 'j': after_json}}, seq).op AS op,
+                       arg_max({{'op': op, 'j': after_json}}, seq).j AS j
                 FROM change_log WHERE source_table = 'products' GROUP BY 1),
 src AS (
   SELECT coalesce(p.product_id, l.product_id) AS product_id,

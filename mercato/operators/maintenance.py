@@ -253,10 +253,13 @@ def live_orders(orders: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFr
 
 
 def keyed_update(products: DataFrame, change_log: DataFrame) -> DataFrame:
-    """Products patched from the latest product update per key; description untouched."""
+    """Products patched from the latest product update per key; description untouched.
+
+    An update without an after image carries no values and patches nothing.
+    """
     patched = ["product_name", "price", "category_id", "supplier_id"]
     latest = (
-        changes(change_log, "products").where(F.col("op") == "U")
+        changes(change_log, "products").where((F.col("op") == "U") & F.col("after").isNotNull())
         .groupBy(F.col("row_key").alias("product_id"))
         .agg(F.max_by(F.col("after"), F.col("seq")).alias("_patch"))
     )
@@ -370,7 +373,7 @@ SELECT 'price_history', log_id FROM ({PRICE_HISTORY_SQL}) WHERE product_id IN (S
 
 KEYED_UPDATE_SQL = with_core_sql(f"""
 WITH patch AS (SELECT row_key AS product_id, arg_max(after_json, seq) AS j FROM change_log
-               WHERE source_table = 'products' AND op = 'U' GROUP BY 1)
+               WHERE source_table = 'products' AND op = 'U' AND after_json IS NOT NULL GROUP BY 1)
 SELECT p.product_id,
   CASE WHEN j IS NULL THEN p.product_name ELSE json_extract_string(j, '$.product_name') END AS product_name,
   CASE WHEN j IS NULL THEN p.price ELSE TRY_CAST(json_extract_string(j, '$.price') AS DECIMAL(10,2)) END AS price,
