@@ -20,7 +20,8 @@ def rounded_ratio(total: Column, count: Column, places: int, precision: int) ->
     For non-negative totals, round(t / c) at p places equals
     floor((2 * 10^p * t + c) / (2c)) / 10^p. The floor is taken with integer
     modulo, so no step rounds; dividing first and rounding again could be off
-    by one unit for large counts. Null when count <= 0.
+    by one unit for large counts. Null when count <= 0, and null when the mean
+    does not fit the result type (possible only for inconsistent inputs).
     """
     scale = 10 ** places
     c = count.cast("long")
@@ -28,7 +29,7 @@ def rounded_ratio(total: Column, count: Column, places: int, precision: int) ->
     divisor = c * F.lit(2)
     whole = (units - F.pmod(units, divisor)).cast("decimal(38,0)") / divisor.cast("decimal(38,0)")
     value = whole.cast("decimal(38,0)") / F.lit(scale).cast("decimal(38,0)")
-    return F.when(c > 0, value.cast(f"decimal({precision},{places})"))
+    return F.when(c > 0, value.try_cast(f"decimal({precision},{places})"))
 
 
 def exact_mean(values: Column, places: int, precision: int) -> Column:
