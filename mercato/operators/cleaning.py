@@ -281,7 +281,7 @@ def sanitize_rating_table(reviews_raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the cleaned tables. Load position is the scan
+# Expected-result SQL (DuckDB) for the cleaned tables. Load position is the scan
 # order of each single-file feed.
 _WS = "' ' || chr(9) || chr(13) || chr(10)"
 
@@ -394,7 +394,7 @@ CLEAN_SQL = {
 
 
 def with_core_sql(body: str, tables: tuple[str, ...] = tuple(TABLE_ORDER)) -> str:
-    """Reference SQL: ``body`` with the named core tables as CTEs."""
+    """Expected-result SQL: ``body`` with the named core tables as CTEs."""
     ctes = ",\n".join(f"{t} AS {CLEAN_SQL[t]}" for t in tables)
     stripped = body.lstrip()
     if stripped[:4].upper() == "WITH":

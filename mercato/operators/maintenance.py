@@ -67,9 +67,9 @@ def order_totals_on_delete(orders: DataFrame, items: DataFrame, change_log: Data
 
 
 def order_totals_on_update(orders: DataFrame, items: DataFrame, change_log: DataFrame) -> DataFrame:
-    """Totals after item updates by the reference rule and by the exact rule.
+    """Totals after item updates by the legacy trigger rule and by the exact rule.
 
-    The reference rule only sees quantity changes, priced at the new price and
+    The legacy rule only sees quantity changes, priced at the new price and
     booked to the new order; the exact rule removes the before image and adds
     the after image, so price changes and moves between orders are right.
     """
@@ -77,14 +77,14 @@ def order_totals_on_update(orders: DataFrame, items: DataFrame, change_log: Data
     upd = item_changes(change_log, "U")
     bq, aq, ap, ao = (F.col("before.quantity"), F.col("after.quantity"),
                       F.col("after.price"), F.col("after.order_id"))
-    reference = upd.where(
+    legacy = upd.where(
         bq.isNotNull() & aq.isNotNull() & ap.isNotNull() & ao.isNotNull() & (aq != bq)
     ).select(ao.alias("order_id"), line_amount(aq - bq, ap).alias("ref"), F.lit(None).alias("exact"))
     removed = upd.select(F.col("before.order_id").alias("order_id"), F.lit(None).alias("ref"),
                          (-_amount("before")).alias("exact")).where(F.col("exact").isNotNull())
     added = upd.select(ao.alias("order_id"), F.lit(None).alias("ref"),
                        _amount("after").alias("exact")).where(F.col("exact").isNotNull())
-    deltas = reference.unionByName(removed).unionByName(added).groupBy("order_id").agg(
+    deltas = legacy.unionByName(removed).unionByName(added).groupBy("order_id").agg(
         F.coalesce(F.sum("ref"), F.lit(0)).alias("ref"),
         F.coalesce(F.sum("exact"), F.lit(0)).alias("exact"),
     )
@@ -96,7 +96,7 @@ def order_totals_on_update(orders: DataFrame, items: DataFrame, change_log: Data
 
 
 def update_item_quantity(orders: DataFrame, items: DataFrame, change_log: DataFrame) -> DataFrame:
-    """One balance log row per quantity-change request, in the contract's columns."""
+    """One balance log row per quantity-change request, without the change timestamp."""
     return quantity_requests(orders, items, change_log).drop("ts")
 
 
@@ -311,7 +311,7 @@ def backfill_nulls(orders: DataFrame, reviews: DataFrame,
     )
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 _ITEMS_DEDUP = "(SELECT DISTINCT * FROM change_log WHERE source_table = 'order_items')"
 
 

@@ -263,7 +263,7 @@ def customer_avg_rating(reviews: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB). Means are computed with integers and rounded half up
+# Expected-result SQL (DuckDB). Means are computed with integers and rounded half up
 # so that no floating point enters the expected values.
 def mean_sql(sum_expr: str, count_expr: str, places: int, precision: int) -> str:
     scale = 10 ** places
