@@ -2,9 +2,9 @@
 
 Each micro-batch runs the batch capture rules on its changes and writes the
 entries of the three queues and the price-history rows into folders named by
-the batch id. Copies of a seq are dropped by a watermark-bounded streaming
-de-duplication; reading back keeps one row per (queue, seq) as well, so a copy
-that arrives in another batch cannot yield a second entry.
+the batch id. The stream keeps no state, so no watermark can drop a change
+that arrives late; reading back keeps one row per (queue, seq), so a copy that
+arrives in the same or another batch cannot yield a second entry.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from mercato.operators.changes import (
 )
 from mercato.operators.maintenance import price_history
 from mercato.schemas import CHANGE_LOG
-from mercato.streaming.live_aggregates import DEDUP_WATERMARK
 from mercato.streaming.runner import read_batches, run_available, stream_table, write_batch
 
 ENTRY_SCHEMA = T.StructType([
@@ -52,11 +51,7 @@ def queue_entries(changes: DataFrame) -> DataFrame:
 def capture(spark: SparkSession, change_log_path: str, folder: str,
             max_files_per_trigger: int | None = None) -> None:
     """Capture every change not seen by an earlier run, then stop."""
-    stream = (
-        stream_table(spark, change_log_path, CHANGE_LOG, max_files_per_trigger)
-        .withWatermark("ts", DEDUP_WATERMARK)
-        .dropDuplicatesWithinWatermark(["seq"])
-    )
+    stream = stream_table(spark, change_log_path, CHANGE_LOG, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*CHANGE_LOG.fieldNames()).persist()
