@@ -4,6 +4,10 @@ Fields holding a comma, a double quote or a line break are quoted with inner
 quotes doubled. Null is written as an empty field and an empty string as a
 quoted empty field (``""``), so staging can tell them apart and a round trip
 gives back exactly the rows written.
+
+Spark's reader compares ``nullValue`` with a field after removing its quotes,
+so staging sets it to a single NUL character, which a text feed does not hold
+as a whole field; the parser itself reads an unquoted empty field as null.
 """
 
 from __future__ import annotations
@@ -14,6 +18,9 @@ from pyspark.sql import types as T
 
 from mercato.functions.ordering import number_rows
 
+# Never equals a staged field; unquoted empty fields still read as null.
+STAGE_NULL_VALUE = "\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -43,7 +50,7 @@ def stage_csv(spark: SparkSession, path: str, columns: list[str], table_name: st
         spark.read.schema(schema)
         .option("header", "true").option("multiLine", "true")
         .option("quote", '"').option("escape", '"')
-        .option("nullValue", "").option("emptyValue", "")
+        .option("nullValue", STAGE_NULL_VALUE).option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
         .withColumn("_file", F.input_file_name())
