@@ -135,3 +135,13 @@ def test_ratings_after_review_changes_match_replay(odd_state):
     expected = sorted((p, _mean(ratings.get(p, []))) for p in touched)
     got = maintenance.product_ratings_on_change(odd_state["reviews"], odd_state["log"])
     assert sorted((r.product_id, r.current_rating) for r in got.collect()) == expected
+
+
+def test_inserted_products_start_at_company_mean(odd_state):
+    ratings = [r.rating for r in odd_state["review_rows"] if r.rating is not None and 1 <= r.rating <= 5]
+    mean = _mean(ratings)
+    inserted = {ch.row_key for ch in changes(odd_state["log"], "products").collect() if ch.op == "I"}
+    got = maintenance.default_product_rating(odd_state["log"], odd_state["reviews"])
+    assert sorted((r.product_id, r.current_rating) for r in got.collect()) == \
+        sorted((p, mean) for p in inserted)
+    assert inserted and mean is not None
