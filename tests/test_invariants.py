@@ -11,6 +11,7 @@ from mercato.operators import embedding
 from mercato.plans import documents as doc_jobs
 from mercato.plans import jobs, reporting, search as search_jobs
 from mercato.plans.inputs import Inputs
+from tests.conftest import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +79,11 @@ def test_activity_profiles_hold_every_known_event(spark, odd):
     events = (i.raw("customer_activity").where(F.col("customer_id").isNotNull())
               .join(customers, "customer_id", "left_semi"))
     assert held == events.dropDuplicates(["event_id"]).count()
+
+
+def test_reshaped_products_keep_every_row(spark, odd):
+    reshaped = jobs.table_reshape(spark, odd)
+    products = reporting.clean_products(spark, odd)
+    assert rows_of(reshaped.select(*products.columns)) == rows_of(products)
+    assert reshaped.where(F.col("current_rating").isNotNull()
+                          | F.col("product_embedding").isNotNull()).count() == 0
