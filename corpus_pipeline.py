@@ -16,7 +16,10 @@ from mercato.llm.shared import written
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that break none of the quality rules."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return quality_rules.apply_rules(rows, key="row").where("kept").select("row.*")
+    judged = quality_rules.apply_rules(rows, key="row")
+    # A filter would be pushed below the projections and repeat their work for each measure it needs.
+    chosen = F.when(F.col("kept"), F.array("row"))
+    return judged.select(F.explode(chosen).alias("row")).select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -71,11 +71,11 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, STRETCH.findall(text)))
 
 
-def _cut(ranks, end_id: int, room: int):
+def _cut(vocabulary, end_id: int, room: int):
     end = np.uint32(end_id).tobytes()
 
     def run(batches):
-        encode = Encoder(ranks.value).encode
+        encode = Encoder(vocabulary.value).encode
         task = TaskContext.get().partitionId()
         ranks = np.zeros(room + 1, np.int64)
         for batch in batches:
