@@ -16,7 +16,7 @@ import pyarrow as pa
 from mercato.llm.shared import text_buffer
 
 SIZE = 5
-STRETCH = 4 << 20
+STRETCH = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -96,7 +96,7 @@ def shingle_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     return mix(total), out_edges
 
 
-def text_parts(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def text_parts(batches: Iterator[pa.RecordBatch], size: int = 3 << 20) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """(keys, text bytes, bounds) of some rows at a time, about ``size`` bytes unless one text is longer.
 
     Batches hold a key and a text as binary.
