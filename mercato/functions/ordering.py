@@ -21,6 +21,8 @@ def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int |
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
+        # Range bounds are sampled anew whenever the plan runs; counts and rows must see the same ones.
+        .checkpoint()
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

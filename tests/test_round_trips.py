@@ -60,6 +60,14 @@ def test_numbering_is_consecutive_in_order(spark):
     assert [r for _, r in actual] == expected
 
 
+def test_numbering_has_no_gaps_over_many_rows_with_other_columns(spark):
+    df = spark.range(200_000).select(
+        F.xxhash64("id").alias("k"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 3).alias("payload"))
+    got = number_rows(df, [F.col("k")], "n", partitions=9)
+    low, high, distinct = got.agg(F.min("n"), F.max("n"), F.countDistinct("n")).first()
+    assert (low, high, distinct) == (1, 200_000, 200_000)
+
+
 def _year_rule(d: dt.date) -> str:
     if d.year < 2023:
         return "p_orders_2022"
