@@ -106,7 +106,8 @@ def quantity_requests(orders: DataFrame, items: DataFrame, change_log: DataFrame
     The requests are item updates with a new quantity for an existing item. The
     item's previous quantity is the one set by its preceding request (``lag``
     per item), and an order's total before a request is its start total plus
-    the changes of its earlier requests (running ``sum`` per order).
+    the changes of its earlier requests (running ``sum`` per order). Items of
+    unknown orders keep their change and have no totals.
     """
     start = order_totals_backfill(orders, items)
     requests = (
@@ -126,7 +127,7 @@ def quantity_requests(orders: DataFrame, items: DataFrame, change_log: DataFrame
         .withColumn("change", line_amount(F.col("new_quantity") - F.col("current_quantity"),
                                           F.col("price")))
         .withColumn("changed_so_far", F.sum("change").over(by_order))
-        .join(start, "order_id")
+        .join(start, "order_id", "left")
     )
     new_total = (F.col("total_amount") + F.col("changed_so_far")).cast(TOTAL)
     return steps.select(
@@ -141,7 +142,7 @@ def quantity_requests(orders: DataFrame, items: DataFrame, change_log: DataFrame
 def order_balance_sheet(orders: DataFrame, items: DataFrame, change_log: DataFrame) -> DataFrame:
     log = quantity_requests(orders, items, change_log)
     return (
-        log.join(orders.select("order_id", "customer_id"), "order_id")
+        log.join(orders.select("order_id", "customer_id"), "order_id", "left")
         .select(
             F.col("seq").alias("log_id"), "order_id", "customer_id",
             F.col("previous_order_total").alias("previous_total"),
@@ -255,11 +256,11 @@ def live_orders(orders: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFr
 def keyed_update(products: DataFrame, change_log: DataFrame) -> DataFrame:
     """Products patched from the latest product update per key; description untouched.
 
-    An update without an after image carries no values and patches nothing.
+    A latest update without an after image carries no values and patches nothing.
     """
     patched = ["product_name", "price", "category_id", "supplier_id"]
     latest = (
-        changes(change_log, "products").where((F.col("op") == "U") & F.col("after").isNotNull())
+        changes(change_log, "products").where(F.col("op") == "U")
         .groupBy(F.col("row_key").alias("product_id"))
         .agg(F.max_by(F.col("after"), F.col("seq")).alias("_patch"))
     )
@@ -372,8 +373,8 @@ SELECT 'price_history', log_id FROM ({PRICE_HISTORY_SQL}) WHERE product_id IN (S
 """, ("products",))
 
 KEYED_UPDATE_SQL = with_core_sql(f"""
-WITH patch AS (SELECT row_key AS product_id, arg_max(after_json, seq) AS j FROM change_log
-               WHERE source_table = 'products' AND op = 'U' AND after_json IS NOT NULL GROUP BY 1)
+WITH patch AS (SELECT row_key AS product_id, arg_max_null(after_json, seq) AS j FROM change_log
+               WHERE source_table = 'products' AND op = 'U' GROUP BY 1)
 SELECT p.product_id,
   CASE WHEN j IS NULL THEN p.product_name ELSE json_extract_string(j, '$.product_name') END AS product_name,
   CASE WHEN j IS NULL THEN p.price ELSE TRY_CAST(json_extract_string(j, '$.price') AS DECIMAL(10,2)) END AS price,

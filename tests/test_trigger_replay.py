@@ -91,6 +91,7 @@ def test_quantity_requests_match_replay(odd_state):
         change = Decimal(ch.after.quantity - before) * it.price
         current[it.order_item_id] = ch.after.quantity
         if it.order_id not in running:
+            expected.append((ch.seq, it.order_item_id, it.order_id, None, None, change))
             continue
         previous = running[it.order_id]
         running[it.order_id] = previous + change
@@ -99,13 +100,14 @@ def test_quantity_requests_match_replay(odd_state):
     actual = sorted((r.seq, r.order_item_id, r.order_id, r.previous_order_total, r.new_order_total,
                      r.amount_changed) for r in got.collect())
     assert actual == sorted(expected)
-    assert expected
+    assert any(previous is None for *_, previous, _, _ in expected)
 
     customer = {o.order_id: o.customer_id for o in odd_state["order_rows"]}
     sheet = maintenance.order_balance_sheet(odd_state["orders"], odd_state["items"], odd_state["log"])
     assert sorted((r.log_id, r.order_id, r.customer_id, r.previous_total, r.new_total, r.balance_change)
                   for r in sheet.collect()) == sorted(
-        (seq, order, customer[order], prev, new, change) for seq, _, order, prev, new, change in expected)
+        (seq, order, customer.get(order), prev, new, None if new is None else change)
+        for seq, _, order, prev, new, change in expected)
 
 
 def _mean(values: list[int]) -> Decimal | None:
