@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from mercato.llm.shared import written
 
 BLOCK_BITS = 12
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -90,11 +91,15 @@ def mix_sources(docs: DataFrame, tokens: Column, source: str = "source", key: st
     kind = docs.schema[source].dataType.simpleString()
     passes = spark.createDataFrame(plan, f"_s {kind}, _p double, weight double").withColumn("_whole", F.floor("_p").cast("int"))
 
+    def sent(table: DataFrame) -> DataFrame:
+        """Tables of one row per source go to every executor unless there are very many sources."""
+        return F.broadcast(table) if len(plan) <= BROADCAST_SOURCES else table
+
     # Where the last pass ends: first the block, then the row.
     place = F.shiftrightunsigned(F.xxhash64("_k", "_whole"), 1)
     block = F.shiftright("_o", 63 - BLOCK_BITS)
     last = (
-        sized.withColumnRenamed("_s", "_t").join(passes.where("_p > _whole"), F.col("_t").eqNullSafe(F.col("_s")))
+        sized.withColumnRenamed("_s", "_t").join(sent(passes.where("_p > _whole")), F.col("_t").eqNullSafe(F.col("_s")))
         .select("_s", (F.col("_p") - F.col("_whole")).alias("_part"), "_n", place.alias("_o")).withColumn("_b", block))
     by_source = Window.partitionBy("_s")
     running = (
@@ -107,9 +112,9 @@ def mix_sources(docs: DataFrame, tokens: Column, source: str = "source", key: st
         .withColumn("_end", F.sum("_n").over(by_source.orderBy("_o"))).where("_end <= _left"))
     cuts = ends.join(inside.groupBy("_s").agg(F.max("_o").alias("_last")), F.col("_t").eqNullSafe(F.col("_s")), "left").select(
         "_t", F.coalesce("_last", F.shiftleft(F.col("_c"), 63 - BLOCK_BITS) - 1).alias("_cut"))
-    plan = passes.join(cuts, F.col("_s").eqNullSafe(F.col("_t")), "left").select("_s", "_p", "_whole", "weight", "_cut")
+    ending = passes.join(cuts, F.col("_s").eqNullSafe(F.col("_t")), "left").select("_s", "_p", "_whole", "weight", "_cut")
 
-    rows = docs.select(*kept, F.col(source).alias("_t"), F.col(key).alias("_k")).join(plan, F.col("_t").eqNullSafe(F.col("_s")))
+    rows = docs.select(*kept, F.col(source).alias("_t"), F.col(key).alias("_k")).join(sent(ending), F.col("_t").eqNullSafe(F.col("_s")))
     times = F.col("_whole") + F.coalesce(place <= F.col("_cut"), F.lit(False)).cast("int")
     along = F.shiftrightunsigned(F.xxhash64("_k", "pass"), 1) / float(1 << 63)
     return (
