@@ -9,7 +9,6 @@ cluster names for checkpoints. Nothing here falls back to a machine-local path.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +16,7 @@ STORE_CONF = "mercato.store.dir"
 
 # Bumped whenever the layout of written tables changes, so that stores written
 # by an older layout are never read back as if they were current.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 
 def store_root(spark: SparkSession) -> str:
@@ -41,5 +40,7 @@ def store_for(spark: SparkSession, source_root: str) -> str:
     Jobs over different inputs never share written tables; reruns over the same
     input find and replace their own earlier results.
     """
-    digest = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:16]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    digest = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:16]
     return f"{store_root(spark)}/v{LAYOUT_VERSION}/{digest}"

@@ -137,15 +137,12 @@ def append_events(profiles: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def append_activity(customers: DataFrame, activity: DataFrame) -> DataFrame:
-    """Profiles of customer_documents with every known event appended in arrival order."""
-    profiles = customer_documents(customers).select("customer_id_sql", "recent_activity_log")
+    """Whole profiles of customer_documents with every known event appended in arrival order."""
     events = (
         first_arrivals(activity.where(F.col("customer_id").isNotNull()))
         .withColumn("_order", F.col(POSITION))
     )
-    out = append_events(profiles, events)
-    return out.select("customer_id_sql", F.size("recent_activity_log").alias("events"),
-                      "recent_activity_log")
+    return append_events(customer_documents(customers), events)
 
 
 def profiles_by_state(documents: DataFrame) -> DataFrame:

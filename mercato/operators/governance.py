@@ -14,7 +14,7 @@ from mercato.operators.cleaning import SPECS, TABLE_ORDER, accepted_rows, with_c
 from mercato.schemas import CORE_NAME
 from mercato.sources.feeds import POSITION
 
-DEFAULT_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 PLACEHOLDER_EMAIL = "unknown@example.com"
 
 # An email is well formed when it has exactly one '@', text before it, a '.'

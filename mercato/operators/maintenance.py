@@ -19,7 +19,7 @@ from mercato.operators.changes import changes, latest_changes, typed_image
 from mercato.operators.cleaning import with_core_sql
 from mercato.operators.reports import company_avg_rating, mean_sql, order_revenue
 
-DEFAULT_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def order_totals_backfill(orders: DataFrame, items: DataFrame) -> DataFrame:

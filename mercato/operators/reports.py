@@ -110,6 +110,15 @@ def product_catalog(products: DataFrame, categories: DataFrame, reviews: DataFra
     )
 
 
+def lookup_by_key(products: DataFrame, categories: DataFrame, keys: DataFrame) -> DataFrame:
+    """Products, with their category's name, whose product_id is among ``keys``."""
+    return (
+        products.join(keys.select("product_id").distinct(), "product_id", "left_semi")
+        .join(categories, "category_id")
+        .select("product_id", "product_name", "price", "category_name")
+    )
+
+
 def sales_and_reviews_summary(products: DataFrame, categories: DataFrame, items: DataFrame,
                               reviews: DataFrame) -> DataFrame:
     """Units sold and mean rating per product of a known category.
@@ -384,3 +393,8 @@ CUSTOMER_AVG_RATING_SQL_BODY = f"""(SELECT customer_id,
 
 CUSTOMER_AVG_RATING_SQL = with_core_sql(
     f"SELECT * FROM {CUSTOMER_AVG_RATING_SQL_BODY}", ("reviews",))
+
+LOOKUP_BY_KEY_SQL = with_core_sql("""
+SELECT product_id, product_name, price, category_name
+FROM products JOIN categories USING (category_id)
+WHERE product_id IN (SELECT row_key FROM change_log WHERE source_table = 'products')""", ("categories", "products"))

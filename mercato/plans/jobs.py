@@ -9,6 +9,7 @@ returns a summary DataFrame read back from what it wrote.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,11 @@ from mercato.operators import (
 from mercato.plans.inputs import Inputs
 from mercato.schemas import CORE_NAME, CUSTOMER_DOCUMENT, FEED_NAMES, FEED_SCHEMAS
 from mercato.sources import csv as csv_io
-from mercato.sources.store import Store, run_key
+from mercato.sources.store import Snapshot, Store, run_key
 
-DEFAULT_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+
+log = logging.getLogger(__name__)
 
 
 def _store(spark: SparkSession, root: str) -> Store:
@@ -56,25 +59,26 @@ def publish_core(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS
     tables = {t: cleaning.clean_feed(feeds[s.feed], s) for t, s in cleaning.SPECS.items()}
     tables["quarantine"] = _union([cleaning.quarantine(feeds[s.feed], s)
                                    for s in cleaning.SPECS.values()])
-    store.publish("core", tables)
-    written = {t: store.read("core", t) for t in cleaning.SPECS}
+    core = store.publish("core", tables)
+    written = {t: core.read(t) for t in cleaning.SPECS}
     store.append("lineage", f"core-{_run_key(as_of)}", governance.lineage_log(written, as_of))
     return store
 
 
 def core_from_store(store: Store) -> dict[str, DataFrame]:
-    return {t: store.read("core", t) for t in cleaning.SPECS}
+    core = store.pinned("core")
+    return {t: core.read(t) for t in cleaning.SPECS}
 
 
 def load_core_tables(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Staged, accepted and rejected row counts of every core table just published."""
-    store = publish_core(spark, root, as_of)
+    core = publish_core(spark, root, as_of).pinned("core")
     inputs = Inputs(spark, root)
     parts = []
     for table in cleaning.TABLE_ORDER:
         spec = cleaning.SPECS[table]
         staged = _count(inputs.raw(spec.feed)).scalar()
-        accepted = _count(store.read("core", table)).scalar()
+        accepted = _count(core.read(table)).scalar()
         parts.append(_count(inputs.raw(spec.feed)).select(
             F.lit(table).alias("table_name"),
             staged.alias("staged_rows"),
@@ -113,48 +117,56 @@ SCHEMES = {
 
 
 def publish_maintained(spark: SparkSession, root: str, cores: dict[str, DataFrame] | None = None,
-                       as_of: dt.datetime = DEFAULT_AS_OF) -> Store:
-    store = _store(spark, root)
+                       as_of: dt.datetime = DEFAULT_AS_OF) -> Snapshot:
     cores = cores or Inputs(spark, root).cores()
-    tables = maintained_tables(cores, as_of)
-    store.publish("maintained", tables, partition_by={t: [partitions.PARTITION] for t in SCHEMES})
-    return store
+    return _store(spark, root).publish(
+        "maintained", maintained_tables(cores, as_of), partition_by={t: [partitions.PARTITION] for t in SCHEMES})
 
 
 def rebuild_partitioned_store(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
                               cores: dict[str, DataFrame] | None = None) -> DataFrame:
     """Row count of every partition of the three written tables, empty ones included."""
-    store = publish_maintained(spark, root, cores, as_of)
-    written = {t: store.read("maintained", t) for t in SCHEMES}
+    maintained = publish_maintained(spark, root, cores, as_of)
+    written = {t: maintained.read(t) for t in SCHEMES}
     return partitions.partition_counts(spark, written, SCHEMES).drop("partition_description")
 
 
-def _partitioned(spark: SparkSession, root: str, table: str, as_of: dt.datetime) -> DataFrame:
-    """Assignments of one partitioned table, read back from a fresh write."""
-    store = publish_maintained(spark, root, None, as_of)
-    return store.read("maintained", table)
+def _partitioned(spark: SparkSession, root: str, table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` written with a folder per partition, read back."""
+    written = _store(spark, root).publish(f"{table}_by_partition", {table: rows}, {table: [partitions.PARTITION]})
+    return written.read(table)
+
+
+def _orders_by_year(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
+    orders = maintenance.backfilled_orders(Inputs(spark, root).core("orders"), as_of)
+    return _partitioned(spark, root, "orders", partitions.partition_orders_by_year(orders))
 
 
 def partition_orders_by_year(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return _partitioned(spark, root, "orders", as_of).select("order_id", "order_date", "partition_name")
+    """Orders written by year, those without a date under the date of ``as_of``."""
+    return _orders_by_year(spark, root, as_of).select("order_id", "order_date", "partition_name")
 
 
-def partition_customers_by_zip(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return _partitioned(spark, root, "customers", as_of).select("customer_id", "zipcode", "partition_name")
+def partition_customers_by_zip(spark: SparkSession, root: str) -> DataFrame:
+    """Customers written by range of their zip code."""
+    customers = partitions.partition_customers_by_zip(Inputs(spark, root).core("customers"))
+    return _partitioned(spark, root, "customers", customers).select("customer_id", "zipcode", "partition_name")
 
 
-def partition_reviews_by_rating(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return _partitioned(spark, root, "reviews", as_of).select("review_id", "rating", "partition_name")
+def partition_reviews_by_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews written by group of ratings, null ratings as unrated."""
+    reviews = maintenance.backfilled_reviews(Inputs(spark, root).core("reviews"))
+    return _partitioned(spark, root, "reviews", partitions.partition_reviews_by_rating(reviews)).select(
+        "review_id", "rating", "partition_name")
 
 
 def partition_scan(spark: SparkSession, root: str, partition_name: str = "p_orders_2024",
                    as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Orders of one partition; the filter on the partition column prunes the others."""
-    store = _store(spark, root)
-    if store.current("maintained") is None:
-        publish_maintained(spark, root, None, as_of)
-    orders = store.read("maintained", "orders")
-    return orders.where(F.col(partitions.PARTITION) == partition_name).select(
+    """Orders of one partition; the filter on the partition column prunes the others.
+
+    The orders are partitioned anew first, so the result follows the input and ``as_of``.
+    """
+    return _orders_by_year(spark, root, as_of).where(F.col(partitions.PARTITION) == partition_name).select(
         "order_id", "customer_id", "order_date", "total_amount")
 
 
@@ -166,6 +178,7 @@ def partition_stats(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT
 
 # Warehouse -----------------------------------------------------------------
 
+MAINTAINED_TABLES = ["orders", "customers", "reviews", "products"]
 WAREHOUSE_TABLES = ["dim_customer", "dim_product", "dim_date", "fact_sales", "fact_reviews"]
 
 
@@ -184,16 +197,16 @@ def warehouse_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAU
     """Rebuild the five star-schema tables in full and publish them as one snapshot."""
     store = _store(spark, root)
     cores = cores or Inputs(spark, root).cores()
-    store.publish("warehouse", warehouse_tables(cores))
+    published = store.publish("warehouse", warehouse_tables(cores))
     counts = _union([
-        _count(store.read("warehouse", t)).select(
+        _count(published.read(t)).select(
             F.lit(i + 1).alias("batch_id"), F.lit("warehouse_refresh").alias("source_system"),
             F.lit(t).alias("target_system"), F.col("n").alias("records_moved"))
         for i, t in enumerate(WAREHOUSE_TABLES)
     ])
     store.append("lineage", f"warehouse-{_run_key(as_of)}", governance.lineage_records(counts, as_of))
     return _union([
-        _count(store.read("warehouse", t)).select(F.lit(t).alias("table_name"),
+        _count(published.read(t)).select(F.lit(t).alias("table_name"),
                                                    F.col("n").alias("row_count"))
         for t in WAREHOUSE_TABLES
     ])
@@ -204,59 +217,45 @@ def warehouse_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAU
 def nightly_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Load, rebuild, refresh the warehouse and the quality log, in order.
 
-    Each step's written tables get a lineage record; a failing step is recorded
-    as 'Failure' and stops the later steps.
+    Each step's written tables get a lineage record. A failing step is recorded
+    as 'Failure', its reason goes to the log, and the later steps do not run.
     """
     store = _store(spark, root)
-    records: list[DataFrame] = []
-
-    def record(step: str, tables: dict[str, DataFrame], status: str = "Success") -> None:
-        for name, df in tables.items():
-            records.append(_count(df).select(
-                F.lit(step).alias("source_system"), F.lit(name).alias("target_system"),
-                F.col("n").alias("records_moved"), F.lit(status).alias("status")))
-
-    def failed(step: str, targets: list[str]) -> DataFrame:
-        spark_df = spark.createDataFrame(
-            [(step, t, 0, "Failure") for t in targets],
-            "source_system string, target_system string, records_moved long, status string")
-        records.append(spark_df)
-        return _union(records)
-
-    step = "load_core_tables"
-    try:
-        publish_core(spark, root, as_of)
-        cores = core_from_store(store)
-        record(step, {**cores, "quarantine": store.read("core", "quarantine")})
-    except Exception:
-        return failed(step, [*cleaning.TABLE_ORDER, "quarantine"])
-
-    step = "rebuild_partitioned_store"
-    try:
-        publish_maintained(spark, root, cores, as_of)
-        record(step, {t: store.read("maintained", t) for t in ["orders", "customers", "reviews", "products"]})
-    except Exception:
-        return failed(step, ["orders", "customers", "reviews", "products"])
-
-    step = "warehouse_refresh"
-    try:
-        store.publish("warehouse", warehouse_tables(cores))
-        record(step, {t: store.read("warehouse", t) for t in WAREHOUSE_TABLES})
-    except Exception:
-        return failed(step, WAREHOUSE_TABLES)
-
-    step = "quality_log"
-    try:
-        feeds = Inputs(spark, root).feeds()
-        quality = governance.quality_log(cleaning.check_constraints(feeds), feeds, as_of)
-        store.append("quality", _run_key(as_of), quality)
-        record(step, {"quality_log": store.read_log("quality")
-                      .where(F.col("run") == _run_key(as_of))})
-    except Exception:
-        return failed(step, ["quality_log"])
-
-    out = _union(records)
     key = _run_key(as_of)
+
+    def load() -> dict[str, DataFrame]:
+        core = publish_core(spark, root, as_of).pinned("core")
+        return {t: core.read(t) for t in [*cleaning.TABLE_ORDER, "quarantine"]}
+
+    def rebuild() -> dict[str, DataFrame]:
+        maintained = publish_maintained(spark, root, core_from_store(store), as_of)
+        return {t: maintained.read(t) for t in MAINTAINED_TABLES}
+
+    def refresh() -> dict[str, DataFrame]:
+        published = store.publish("warehouse", warehouse_tables(core_from_store(store)))
+        return {t: published.read(t) for t in WAREHOUSE_TABLES}
+
+    def check() -> dict[str, DataFrame]:
+        feeds = Inputs(spark, root).feeds()
+        store.append("quality", key, governance.quality_log(cleaning.check_constraints(feeds), feeds, as_of))
+        return {"quality_log": store.read_log("quality").where(F.col("run") == key)}
+
+    steps = [
+        ("load_core_tables", load, [*cleaning.TABLE_ORDER, "quarantine"]),
+        ("rebuild_partitioned_store", rebuild, MAINTAINED_TABLES),
+        ("warehouse_refresh", refresh, WAREHOUSE_TABLES),
+        ("quality_log", check, ["quality_log"]),
+    ]
+    records: list[tuple[str, str, int, str]] = []
+    for step, run, targets in steps:
+        try:
+            records += [(step, name, df.count(), "Success") for name, df in run().items()]
+        except Exception:
+            log.exception("%s failed; later steps are left out", step)
+            records += [(step, name, 0, "Failure") for name in targets]
+            break
+    out = spark.createDataFrame(
+        records, "source_system string, target_system string, records_moved long, status string")
     store.append("lineage", f"nightly-{key}", out.withColumn("transfer_date", F.lit(as_of).cast("timestamp")))
     return store.read_log("lineage").where(F.col("run") == f"nightly-{key}").select(
         "source_system", "target_system", "records_moved", "status")
@@ -320,6 +319,30 @@ def migrate_documents(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
+#: Collection -> (queue that changes it, its key, the fields to show).
+FOUND = {
+    "customer_profiles": ("customer", "customer_id_sql", ["full_name", "email", "location", "registration_date"]),
+    "product_catalog": ("product", "product_id_sql", ["name", "price", "category", "sql_current_rating"]),
+    "reviews": ("review", "review_id_sql", [
+        "product_id_sql", "customer_id_sql", "rating", "review_text", "review_date", "upvotes"]),
+}
+
+
+def find_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The stored documents of all entities with pending sync entries, as they are before the sync."""
+    stored = publish_documents(spark, root)
+    pending = Inputs(spark, root).raw("sync_queue").where("sync_status = 'PENDING'")
+    found = []
+    for collection, (queue, key, fields) in FOUND.items():
+        keys = pending.where(F.col("queue_name") == queue).select("entity_id")
+        found.append(documents.find_documents(stored[collection], key, keys).select(
+            F.lit(collection).alias("collection"), F.col(key).alias("document_id"), F.struct(*fields).alias(queue)))
+    out = found[0]
+    for more in found[1:]:
+        out = out.unionByName(more, allowMissingColumns=True)
+    return out.select("collection", "document_id", "customer", "product", "review")
+
+
 # Reshaped products -----------------------------------------------------------
 
 def table_reshape(spark: SparkSession, root: str) -> DataFrame:

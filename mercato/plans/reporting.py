@@ -7,6 +7,7 @@ result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.operators import cleaning, reports, warehouse
 from mercato.plans.inputs import Inputs
@@ -156,3 +157,10 @@ def revenue_by_year_category(spark: SparkSession, root: str) -> DataFrame:
         warehouse.dim_date(i.core("orders"), i.core("reviews")),
         warehouse.dim_product(i.core("products"), i.core("categories"), i.core("suppliers")),
     )
+
+
+def lookup_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """The products that the change log names, with their categories."""
+    i = Inputs(spark, root)
+    named = i.raw("change_log").where("source_table = 'products'").select(F.col("row_key").alias("product_id"))
+    return reports.lookup_by_key(i.core("products"), i.core("categories"), named)

@@ -15,7 +15,7 @@ from mercato.plans.inputs import Inputs
 from mercato.sources.store import Store
 from mercato.sources.store import run_key as _run_key
 
-DEFAULT_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def _store(spark: SparkSession, root: str) -> Store:
@@ -97,15 +97,22 @@ def archive_old_orders(spark: SparkSession, root: str, as_of: dt.datetime = DEFA
     """Orders older than a year before as_of, moved to the archive.
 
     The archive and the live orders are published as one snapshot, so no reader
-    sees an order in both or in neither.
+    sees an order in both or in neither. Orders that a run with another ``as_of``
+    archived stay in the archive with their stamp and are not moved again.
     """
     orders = Inputs(spark, root).core("orders")
     store = _store(spark, root)
-    store.publish("order_archive", {
-        "archived_orders": maintenance.archived_orders(orders, as_of),
+    stamp = F.lit(as_of).cast("timestamp")
+    earlier = None
+    if store.current("order_archive"):
+        earlier = store.read("order_archive", "archived_orders").where(F.col("archived_at") != stamp)
+        orders = orders.join(earlier.select("order_id"), "order_id", "left_anti")
+    moved = maintenance.archived_orders(orders, as_of)
+    published = store.publish("order_archive", {
+        "archived_orders": moved if earlier is None else earlier.unionByName(moved),
         "live_orders": maintenance.live_orders(orders, as_of),
     })
-    return store.read("order_archive", "archived_orders")
+    return published.read("archived_orders").where(F.col("archived_at") == stamp)
 
 
 def keyed_update(spark: SparkSession, root: str) -> DataFrame:

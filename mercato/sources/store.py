@@ -1,12 +1,17 @@
-"""A folder of published tables: snapshots switched by a pointer, and append logs.
+"""A folder of published tables: snapshots made visible by markers, and append logs.
 
 Parquet files cannot be updated in place, so every publish writes a new
-snapshot folder holding all of its tables and then switches a small pointer
-file to it. Readers resolve the pointer once and read one snapshot, so they see
-either the previous tables or the new ones, never a mix. A snapshot being read
-is never overwritten.
+snapshot folder holding all of its tables and then creates one empty marker
+file named after it. The snapshot with the latest marker is the published one.
+Creating a file is atomic on file systems and object stores alike, and nothing
+is deleted or renamed, so there is no moment without a published snapshot.
+A reader that needs several tables pins one snapshot (``Store.pinned``) and
+sees either the previous tables or the new ones, never a mix.
 
-Append logs (lineage, quality, price history, archives) are written one run per
+Earlier snapshots are kept: jobs may still read them. Whoever runs the store
+removes them by age.
+
+Append logs (lineage, quality, price history) are written one run per
 folder, ``run=<key>``; writing the same run again replaces that folder, so a
 rerun never appends twice.
 """
@@ -19,7 +24,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+MARKERS = "_published"
 
 
 def run_key(*parts: object) -> str:
@@ -33,29 +38,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a sibling, then rename over."""
-    jvm = spark.sparkContext._jvm
-    fs, target = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{time.time_ns()}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, target = _fs(spark, path)
-    if not fs.exists(target):
-        return None
-    stream = fs.open(target)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
+class Snapshot:
+    """The tables of one published snapshot; later publishes do not change them."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}")
 
 
 class Store:
@@ -66,13 +57,13 @@ class Store:
         self.path = path.rstrip("/")
 
     # Snapshots -----------------------------------------------------------
-    def _pointer(self, group: str) -> str:
-        return f"{self.path}/{group}/{POINTER}"
-
     def current(self, group: str) -> str | None:
         """Folder of the published snapshot of ``group``, or None."""
-        snap = _read_text(self.spark, self._pointer(group))
-        return f"{self.path}/{group}/{snap}" if snap else None
+        fs, markers = _fs(self.spark, f"{self.path}/{group}/{MARKERS}")
+        if not fs.exists(markers):
+            return None
+        names = [status.getPath().getName() for status in fs.listStatus(markers)]
+        return f"{self.path}/{group}/{max(names)}" if names else None
 
     def new_snapshot(self, group: str) -> str:
         """A fresh, empty snapshot folder of ``group`` (not yet published)."""
@@ -80,10 +71,11 @@ class Store:
 
     def switch(self, group: str, folder: str) -> None:
         """Publish the snapshot in ``folder``: readers resolving ``group`` now see it."""
-        _write_text(self.spark, self._pointer(group), folder.rstrip("/").rsplit("/", 1)[1])
+        fs, marker = _fs(self.spark, f"{self.path}/{group}/{MARKERS}/{folder.rstrip('/').rsplit('/', 1)[1]}")
+        fs.create(marker, True).close()
 
     def publish(self, group: str, tables: Mapping[str, DataFrame],
-                partition_by: Mapping[str, list[str]] | None = None) -> str:
+                partition_by: Mapping[str, list[str]] | None = None) -> Snapshot:
         """Write ``tables`` into a new snapshot of ``group`` and switch to it."""
         folder = self.new_snapshot(group)
         for name, df in tables.items():
@@ -93,13 +85,18 @@ class Store:
                 writer = writer.partitionBy(*cols)
             writer.parquet(f"{folder}/{name}")
         self.switch(group, folder)
-        return folder
+        return Snapshot(self.spark, folder)
 
-    def read(self, group: str, name: str) -> DataFrame:
+    def pinned(self, group: str) -> Snapshot:
+        """The snapshot of ``group`` published now, for reading several of its tables."""
         folder = self.current(group)
         if folder is None:
             raise FileNotFoundError(f"nothing published for {group}")
-        return self.spark.read.parquet(f"{folder}/{name}")
+        return Snapshot(self.spark, folder)
+
+    def read(self, group: str, name: str) -> DataFrame:
+        """One table of ``group`` as published now."""
+        return self.pinned(group).read(name)
 
     # Append logs ---------------------------------------------------------
     def append(self, log: str, run_key: str, df: DataFrame) -> None:

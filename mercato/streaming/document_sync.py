@@ -80,10 +80,10 @@ def applied_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def synced_collections(spark: SparkSession, folder: str, base: dict[str, DataFrame],
                        as_of: dt.datetime) -> dict[str, DataFrame]:
-    """The three collections after every applied entry."""
+    """The three collections, whole documents, after every applied entry."""
     entries = applied_entries(spark, folder)
     return {
-        "customer_profiles": sync.sync_customer_documents(base["customer_profiles"], entries, as_of),
-        "product_catalog": sync.sync_product_documents(base["product_catalog"], entries, as_of),
-        "reviews": sync.sync_review_documents(base["reviews"], entries, as_of),
+        "customer_profiles": sync.upsert_customers(base["customer_profiles"], entries, as_of),
+        "product_catalog": sync.upsert_products(base["product_catalog"], entries, as_of),
+        "reviews": sync.upsert_reviews(base["reviews"], entries, as_of),
     }
