@@ -148,7 +148,7 @@ def _index_keys(n: int, codes: np.ndarray, percent: int) -> np.ndarray:
     # A pair goes by the size class of its smaller set, so a set also serves the class below
     # where a similar set can be in it.
     level = n.bit_length() - 1
-    levels = [level] + [level - 1] * (percent * n < 100 << level)
+    levels = [level] + [level - 1] * (level > 0 and percent * n < 100 << level)
     keys = []
     for each in levels:
         colours = max(1, (1 << each) // 8)

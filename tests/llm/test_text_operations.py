@@ -67,6 +67,15 @@ def test_join_finds_the_components_of_all_pairs(docs, texts):
     assert len({g for (i, _), g in zip(sets, group) if i and 10 <= i < 60}) > 1
 
 
+def test_a_very_short_text_may_be_a_frequent_shingle(spark):
+    """The shortest text is one shingle, which many others hold: it has its own entry and no partner."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(["ab cd ef gh ij", *sentence(rng, size)])) for i in range(100) for size in [i % 3 + 1]]
+    rows += [(100, "ab cd ef gh ij"), (101, "AB cd ef gh ij")]
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_texts(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[100] == got[101] == 100 and len(set(got.values())) == 101
+
+
 def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 20)
     rng = random.Random(9)
