@@ -29,6 +29,19 @@ def order_totals_backfill(orders: DataFrame, items: DataFrame) -> DataFrame:
     ).select("order_id", F.coalesce("revenue", F.lit(0)).cast("decimal(10,2)").alias("total_amount"))
 
 
+def compare_order_totals(items: DataFrame, live: DataFrame) -> DataFrame:
+    """Exact totals of all orders in ``items`` beside ``live`` ones (order_id, live_total).
+
+    Orders of either side are listed; difference is null where there is no live total.
+    """
+    exact = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.sum(line_amount()).cast(TOTAL).alias("exact"))
+    recomputed = F.coalesce("exact", F.lit(0)).cast(TOTAL)
+    return exact.join(live, "order_id", "full_outer").select(
+        "order_id", recomputed.alias("recomputed_total"), F.col("live_total").cast(TOTAL).alias("live_total"),
+        (F.col("live_total") - recomputed).cast(TOTAL).alias("difference"))
+
+
 def _amount(image: str) -> Column:
     q, p, o = (F.col(f"{image}.quantity"), F.col(f"{image}.price"), F.col(f"{image}.order_id"))
     return F.when(q.isNotNull() & p.isNotNull() & o.isNotNull(), line_amount(q, p))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import cleaning, reports, warehouse
+from mercato.operators import cleaning, engagement, reports, warehouse
 from mercato.plans.inputs import Inputs
 
 
@@ -164,3 +164,8 @@ def lookup_by_key(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     named = i.raw("change_log").where("source_table = 'products'").select(F.col("row_key").alias("product_id"))
     return reports.lookup_by_key(i.core("products"), i.core("categories"), named)
+
+
+def product_engagement(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return engagement.product_engagement(i.raw("customer_activity"), i.core("products"), i.core("order_items"))

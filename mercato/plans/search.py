@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato.config import store_for
 from mercato.functions.ratings import rating_intent as intent
-from mercato.operators import embedding, reports, search
+from mercato.operators import embedding, engagement, reports, search
 from mercato.plans.inputs import Inputs
 from mercato.sources.store import Store
 
@@ -149,3 +149,15 @@ def build_vector_cells(spark: SparkSession, root: str, cells: int = 64) -> DataF
 def indexed_search(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return search.indexed_search(i.core("products"), i.raw("search_vectors"), i.raw("customer_activity"))
+
+
+def evaluate_search(spark: SparkSession, root: str) -> DataFrame:
+    """How well product searches met what customers turned to next; the means are stored beside it."""
+    i = Inputs(spark, root)
+    vectors, activity = i.raw("search_vectors"), i.raw("customer_activity")
+    judged = engagement.evaluate_search(
+        activity, search.search_queries(activity, vectors),
+        search.search_products(i.core("products"), vectors, activity)).checkpoint()
+    store = Store(spark, store_for(spark, root))
+    store.publish("search_quality", {"judged": judged, "means": engagement.mean_measures(judged)})
+    return store.read("search_quality", "judged")
