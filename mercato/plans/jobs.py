@@ -22,6 +22,7 @@ from mercato.operators import (
 from mercato.plans.inputs import Inputs
 from mercato.schemas import CORE_NAME, CUSTOMER_DOCUMENT, FEED_NAMES, FEED_SCHEMAS
 from mercato.sources import csv as csv_io
+from mercato.sources.feeds import POSITION
 from mercato.sources.store import Snapshot, Store, run_key
 
 DEFAULT_AS_OF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -364,12 +365,12 @@ CRLF_FEEDS = {"shop_customers", "shop_orders", "shop_reviews"}
 
 
 def export_feeds(spark: SparkSession, root: str) -> str:
-    """Write every raw feed as CSV under the store; returns the export folder."""
+    """Write every raw feed as CSV under the store, in the order it was sent; returns the export folder."""
     store = _store(spark, root)
     inputs = Inputs(spark, root)
     folder = f"{store.path}/csv"
     for feed in FEED_NAMES:
-        df = inputs.raw(feed).select(*FEED_SCHEMAS[feed].fieldNames())
+        df = inputs.raw(feed).orderBy(POSITION).select(*FEED_SCHEMAS[feed].fieldNames())
         csv_io.write_csv(df, f"{folder}/{feed}", "\r\n" if feed in CRLF_FEEDS else "\n")
     return folder
 

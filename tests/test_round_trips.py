@@ -4,14 +4,17 @@ numbering, partition assignment and pruning, and nested documents."""
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from mercato.functions.ordering import number_rows
 from mercato.operators import documents
 from mercato.plans import jobs, reporting
+from mercato.schemas import FEED_NAMES
 from mercato.sources.csv import count_lines, stage_csv, write_csv
 from tests.conftest import rows_of
 
@@ -130,3 +133,17 @@ def test_customer_documents_flatten_back(spark, data_dir):
         "customer_id", F.concat("first_name", F.lit(" "), "last_name").alias("full_name"), "email",
         "city", "state", "registration_date", F.lit(0).alias("events"))
     assert rows_of(back) == rows_of(expected)
+
+
+def test_staged_lines_keep_the_order_of_several_feed_files(spark, small, tmp_path):
+    """A feed sent as a small file and then a large one is staged in that order."""
+    for feed in FEED_NAMES:
+        shutil.copy(f"{small}/{feed}.parquet", tmp_path)
+    sent = pq.read_table(f"{small}/shop_reviews.parquet")
+    (tmp_path / "shop_reviews.parquet").unlink()
+    (tmp_path / "shop_reviews.parquet").mkdir()
+    pq.write_table(sent.slice(0, 5), tmp_path / "shop_reviews.parquet/part-0.parquet")
+    pq.write_table(sent.slice(5), tmp_path / "shop_reviews.parquet/part-1.parquet")
+    staged = jobs.csv_stage(spark, str(tmp_path)).where("table_name = 'shop_reviews'").orderBy("line_number").collect()
+    assert [r.line_number for r in staged] == list(range(1, sent.num_rows + 1))
+    assert [int(r.fields[0]) if r.fields[0] else None for r in staged] == sent["review_id"].to_pylist()
