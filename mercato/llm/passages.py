@@ -1,17 +1,17 @@
 """Near-duplicate passages across documents, found through compact windows.
 
 Under a hash function the smallest shingle of a text splits it in two, and so on: the Cartesian tree of
-its hashes. A node with its reach, a compact window, stands for every passage inside the reach that
-holds the node, as all of these have the same min-hash. So windows at least as long as a passage cover all
-passages of a text with few rows, under each of ``HASHES`` functions.
+its hashes. A node with its reach, a compact window, stands for every stretch inside the reach that
+holds the node, as all of these have the same min-hash.
 
-Windows with equal min-hashes meet in numpy, part of the hash space by part. Each carries samples of the
-shingles on both sides, so the words that two windows have in common are measured there and then. A window is
-held against the smallest document among those that agree with it to the right, to the left, or on both sides,
-so work grows with the number of windows and not with their pairs. The intervals found under all
-functions are joined into passages; a gap of a changed word does not end one.
+Windows with equal min-hashes meet in numpy, part of the hash space by part, and tell which documents to compare.
+Of a frequent min-hash, a window is held against the smallest document and the next smaller ones among those that
+agree with it to the right, to the left, or on both sides, so work grows with the number of windows and
+not with their pairs. Pairs with enough in common around the windows are then verified on their texts: runs of
+equal shingles are followed over changed words, and the passage as a whole must be long and alike enough.
 
-Every passage keeps its copy in the smallest document that has it. Its ends are exact to three words.
+Every passage keeps its copy in the smallest document that has it. It begins and ends with a shingle
+that both have.
 
 Defined results for odd rows: null, blank and short texts hold no passage; rows without a key take no part;
 rows that repeat a key are one document, so they are not held against each other; an empty table has no
@@ -21,22 +21,26 @@ passages; other columns are not carried along. Keys must be whole numbers.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.shared import text_buffer
 from mercato.llm.shingles import SIZE, mix, shingle_hashes, text_parts
 from mercato.workers import ship_with_tasks
 
-HASHES = 3
-STEP, STEPS = 4, 11      # shingles between two samples, samples on each side
-#: Windows are compared with the first one that agrees in so many samples to the left and to the right.
-AGREE = ((0, 3), (3, 0), (2, 2), (0, 6), (6, 0))
+AROUND = 44              # shingles on each side that a window is compared by
+#: Frequent windows are compared with those that agree in so many shingles to the left and to the right.
+AGREE = ((0, 0), (0, 12), (12, 0), (8, 8), (0, 24), (24, 0), (20, 20))
+NEAREST = 8              # smaller documents tried for a window besides the smallest one
 OFTEN = 32               # windows of a min-hash so frequent in one part of a table are compared there first
 WINDOWS_A_PART = 1 << 20
-GAP = 8                  # words that may differ between two common stretches
+GAP = 12                 # words that may differ between two common runs
+PAIRS_AT_ONCE = 1 << 20
+FAR = 1 << 30
 _PLACES, _REPEAT = np.uint64((1 << 28) - 1), np.uint64(1 << 28)
 _SCATTER = np.uint64(0x9E3779B1)
 _GATHER = np.uint64(pow(0x9E3779B1, -1, 1 << 28))
@@ -71,80 +75,99 @@ def compact_windows(hashes: np.ndarray, edges: np.ndarray, width: int) -> np.nda
         low, high = np.concatenate([low, centre + 1]), np.concatenate([centre, high])
 
 
-def _samples(shingles: np.ndarray, edges: np.ndarray, at: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """One byte for each sample: to the left, then to the right; 0 beyond the text."""
-    away = STEP * np.concatenate([-np.arange(1, STEPS + 1), np.arange(1, STEPS + 1)])
-    place = at[:, None] + away
+def _context(shingles: np.ndarray, edges: np.ndarray, at: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Four bits of each shingle around: outwards to the left, then to the right; 0 beyond the text."""
+    place = at[:, None] + np.concatenate([-np.arange(1, AROUND + 1), np.arange(1, AROUND + 1)])
     inside = (place >= edges[text][:, None]) & (place < edges[text + 1][:, None])
-    bytes_ = (shingles[np.where(inside, place, 0)] >> np.uint64(8)).astype(np.uint8) | np.uint8(1)
-    return np.where(inside, bytes_, np.uint8(0))
-
-
-def _compare(key, doc, word, samples):
-    """Common stretches with smaller documents (doc, first, end, other), and which rows were the smallest ones."""
-    found, first = [], np.zeros(len(key), bool)
+    bits = ((shingles >> np.uint64(8)) % np.uint64(15)).astype(np.uint8) + np.uint8(1)
+    return np.where(inside, bits[np.where(inside, place, 0)], np.uint8(0))
+
+
+def _in_common(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """About how many shingles around two windows are equal, also where words were put in or left out."""
+    one, two = (np.concatenate([x[:, AROUND - 1::-1], np.ones((len(x), 1), np.uint8), x[:, AROUND:]], axis=1) for x in (one, two))
+    seen = (one == two) & (one != 0)
+    for shift in range(1, GAP + 1):
+        for a, b, into in ((one[:, shift:], two[:, :-shift], seen[:, shift:]), (one[:, :-shift], two[:, shift:], seen[:, :-shift])):
+            same = (a == b) & (a != 0)
+            three = same[:, 2:] & same[:, 1:-1] & same[:, :-2]
+            for i in range(3):
+                into[:, i:i + three.shape[1]] |= three
+    return seen.sum(1)
+
+
+def _classes(key, doc, word, context, rows, left, right):
+    """``rows`` with so many equal shingles around, by class, document and word, and where each one's class begins."""
+    wanted = np.concatenate([context[rows, :left], context[rows, AROUND:AROUND + right]], axis=1)
+    whole = (wanted != 0).all(1)
+    rows, wanted = rows[whole], wanted[whole]
+    group = key[rows]
+    for column in wanted.T:
+        group = mix(group + column.astype(np.uint64) + np.uint64(1))
+    order = np.lexsort((word[rows], doc[rows], group))
+    rows, group = rows[order], group[order]
+    opens = np.ones(len(rows), bool)
+    opens[1:] = group[1:] != group[:-1]
+    return rows, np.flatnonzero(opens)[np.cumsum(opens) - 1]
+
+
+def _compare(key, doc, word, context, enough):
+    """Pairs (document, smaller document) to be verified, and which windows others may still need or be needed by."""
+    found, open_ = [np.zeros((0, 2), np.int64)], np.zeros(len(key), bool)
+
+    def hold(rows, others):
+        for start in range(0, len(rows), 1 << 15):
+            a, b = rows[start:start + (1 << 15)], others[start:start + (1 << 15)]
+            a, b = a[doc[a] != doc[b]], b[doc[a] != doc[b]]
+            likely = ((context[a] == context[b]) & (context[a] != 0)).sum(1) >= enough
+            likely[~likely] = _in_common(context[a[~likely]], context[b[~likely]]) >= enough
+            found.append(_distinct(np.column_stack([doc[a], doc[b]])[likely]))
+
+    rows = np.arange(len(key))
     for left, right in AGREE:
-        wanted = np.concatenate([samples[:, :left], samples[:, STEPS:STEPS + right]], axis=1)
-        whole = (wanted != 0).all(1)
-        group = key.copy()
-        for column in wanted.T:
-            group = mix(group + column.astype(np.uint64) + np.uint64(1))
-        rows = np.flatnonzero(whole)
-        rows = rows[np.lexsort((word[rows], doc[rows], group[rows]))]
-        if not len(rows):
+        rows_, begin = _classes(key, doc, word, context, rows, left, right)
+        if not len(rows_):
             continue
-        opens = np.ones(len(rows), bool)
-        opens[1:] = group[rows][1:] != group[rows][:-1]
-        leader = rows[np.flatnonzero(opens)[np.cumsum(opens) - 1]]
-        first[leader] = True
-        other = doc[leader] != doc[rows]
-        rows, leader = rows[other], leader[other]
-        same = (samples[rows] == samples[leader]) & (samples[rows] != 0)
-        left_run = np.logical_and.accumulate(same[:, :STEPS], axis=1).sum(1)
-        right_run = np.logical_and.accumulate(same[:, STEPS:], axis=1).sum(1)
-        found.append(np.column_stack([
-            doc[rows], word[rows] - STEP * left_run, word[rows] + STEP * right_run + SIZE, doc[leader]]))
-    return np.concatenate([np.zeros((0, 4), np.int64), *found]), first
-
-
-def _covered(found: np.ndarray) -> np.ndarray:
-    """Without stretches that lie within another one of the same document."""
-    if not len(found):
-        return found
-    found = found[np.lexsort((-found[:, 2], found[:, 1], found[:, 0]))]
-    # A running maximum of the ends that starts anew with each document.
-    _, rank = np.unique(found[:, 0], return_inverse=True)
-    reach = np.maximum.accumulate(rank.astype(np.int64) * (1 << 40) + found[:, 2])
-    keep = np.ones(len(found), bool)
-    keep[1:] = reach[1:] > reach[:-1]
-    return found[keep]
-
-
-def _stretch_rows(found: np.ndarray) -> dict:
-    found = _covered(found)
-    return {"doc": found[:, 0], "first": found[:, 1], "end": found[:, 2], "other": found[:, 3]}
-
-
-def _scatter(bits: int, width: int):
+        leader = rows_[begin]
+        hold(rows_, leader)
+        # A window whose surroundings equal the first one's needs no other partner.
+        unsure = (doc[rows_] != doc[leader]) & (context[rows_] != context[leader]).any(1)
+        open_[leader] = True
+        open_[rows_[unsure]] = True
+        place = np.arange(len(rows_))
+        for back in range(1, NEAREST + 1):
+            at = place[unsure & (place - back > begin)]
+            hold(rows_[at], rows_[at - back])
+        if (left, right) == AGREE[0]:
+            # Smaller classes have been compared completely.
+            rows = np.sort(rows_[np.bincount(begin, minlength=len(begin))[begin] > NEAREST + 2])
+    return _distinct(np.concatenate(found)), open_
+
+
+def _distinct(pairs: np.ndarray) -> np.ndarray:
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    keep = np.ones(len(pairs), bool)
+    keep[1:] = (pairs[1:] != pairs[:-1]).any(1)
+    return pairs[keep]
+
+
+def _scatter(bits: int, width: int, enough: float):
     """Windows by part of the hash space; frequent min-hashes leave only windows that others agree with."""
     def run(batches):
         for keys, data, bounds in text_parts(batches):
             shingles, edges = shingle_hashes(data, bounds)
             ids = keys.to_numpy(zero_copy_only=False).astype(np.int64)
-            at = np.unique(np.concatenate(
-                [compact_windows(mix(shingles + np.uint64(i + 1)), edges, width) for i in range(HASHES)]))
+            at = np.sort(compact_windows(mix(shingles + np.uint64(1)), edges, width))
             text = np.searchsorted(edges, at, "right") - 1
             key, doc, word = shingles[at], ids[text], at - edges[text]
-            samples = _samples(shingles, edges, at, text)
+            context = _context(shingles, edges, at, text)
             _, place, counts = np.unique(key, return_inverse=True, return_counts=True)
             often = np.flatnonzero(counts[place] >= OFTEN)
             out = []
             keep = np.ones(len(key), bool)
             if len(often):
-                found, first = _compare(key[often], doc[often], word[often], samples[often])
-                keep[often] = first
-                rows = _stretch_rows(found)
-                out.append((-1 - int(ids[0] & 0xFFFF), *(rows[c].tobytes() for c in ("doc", "first", "end", "other"))))
+                found, keep[often] = _compare(key[often], doc[often], word[often], context[often], enough)
+                out.append((-1 - int(ids[0] & 0xFFFF), found[:, 0].tobytes(), found[:, 1].tobytes(), b"", b""))
             high = (key >> np.uint64(64 - bits)).astype(np.int32)
             order = np.argsort(high.astype(np.uint16) if bits <= 16 else high, kind="stable")
             order = order[keep[order]]
@@ -153,7 +176,7 @@ def _scatter(bits: int, width: int):
             for a, b in zip(cuts, np.append(cuts[1:], len(order))):
                 rows = order[a:b]
                 out.append((int(high[a]), key[rows].tobytes(), doc[rows].tobytes(),
-                            word[rows].astype(np.int32).tobytes(), samples[rows].tobytes()))
+                            word[rows].astype(np.int32).tobytes(), (context[rows, ::2] << 4 | context[rows, 1::2]).tobytes()))
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(zip(*out))],
@@ -161,71 +184,189 @@ def _scatter(bits: int, width: int):
     return run
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    def joined(column, dtype):
-        return np.frombuffer(b"".join(table[column].to_pylist()), dtype)
+def _meet(enough: float):
+    def run(table: pa.Table) -> pa.Table:
+        def joined(column, dtype):
+            return np.frombuffer(b"".join(table[column].to_pylist()), dtype)
+
+        if table["part"][0].as_py() < 0:
+            return pa.table({"doc": joined("a", np.int64), "other": joined("b", np.int64)})
+        key = joined("a", np.uint64)
+        order = np.argsort(key, kind="stable")
+        again = np.zeros(len(key) + 1, bool)
+        again[1:-1] = key[order][1:] == key[order][:-1]
+        rows = order[again[1:] | again[:-1]]
+        packed = joined("d", np.uint8).reshape(-1, AROUND)[rows]
+        context = np.stack([packed >> 4, packed & 15], axis=2).reshape(-1, 2 * AROUND)
+        found, _ = _compare(key[rows], joined("b", np.int64)[rows], joined("c", np.int32)[rows].astype(np.int64), context, enough)
+        return pa.table({"doc": found[:, 0], "other": found[:, 1]})
+    return run
+
 
-    if table["part"][0].as_py() < 0:
-        return pa.table({n: joined(c, np.int64) for n, c in zip(("doc", "first", "end", "other"), "abcd")})
-    key = joined("a", np.uint64)
-    order = np.argsort(key, kind="stable")
-    again = np.zeros(len(key) + 1, bool)
-    again[1:-1] = key[order][1:] == key[order][:-1]
-    rows = order[again[1:] | again[:-1]]
-    samples = joined("d", np.uint8).reshape(-1, 2 * STEPS)
-    found, _ = _compare(key[rows], joined("b", np.int64)[rows], joined("c", np.int32)[rows].astype(np.int64), samples[rows])
-    return pa.table(_stretch_rows(found))
+def common_runs(one: np.ndarray, two: np.ndarray, edges: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """(pair, place in one, place in two, length) of all longest runs of equal shingles, in order.
 
+    ``one`` and ``two`` hold the shingles of many pairs of texts end to end, each pair's bounds in ``edges``
+    and ``others``.
+    """
+    pairs = np.arange(1, len(edges), dtype=np.uint64)
+    one, two = (mix(x + np.repeat(pairs, np.diff(e)) * _SCATTER) for x, e in ((one, edges), (two, others)))
+    opens_one, opens_two = np.zeros(len(one) + 1, bool), np.zeros(len(two) + 1, bool)
+    opens_one[edges] = opens_two[others] = True
+    order = np.argsort(two, kind="stable")
+    ordered = two[order]
+    low = np.searchsorted(ordered, one, "left")
+    places = np.flatnonzero(ordered[np.minimum(low, len(two) - 1)] == one) if len(two) else np.zeros(0, np.int64)
+    low = low[places]
+    counts = np.searchsorted(ordered, one[places], "right") - low
+    total = np.concatenate([[0], np.cumsum(counts)])
+    firsts, lasts, done = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)], 0
+    while done < len(places):
+        # Texts that repeat themselves have many equal pairs; only the ends of runs are kept.
+        stop = max(done + 1, int(np.searchsorted(total, total[done] + PAIRS_AT_ONCE, "right")) - 1)
+        some = counts[done:stop]
+        i = np.repeat(places[done:stop], some)
+        j = order[np.arange(len(i)) - np.repeat(total[done:stop] - total[done] - low[done:stop], some)]
+        starts = opens_one[i] | opens_two[j] | (one[i - 1] != two[j - 1])
+        ends = opens_one[i + 1] | opens_two[j + 1]
+        ends[~ends] = one[i[~ends] + 1] != two[j[~ends] + 1]
+        firsts.append(np.column_stack([i, j])[starts])
+        lasts.append(np.column_stack([i, j])[ends])
+        done = stop
+    first, last = (x[np.lexsort((x[:, 0], x[:, 0] - x[:, 1]))] for x in (np.concatenate(firsts), np.concatenate(lasts)))
+    pair = np.searchsorted(edges, first[:, 0], "right") - 1
+    runs = np.column_stack([pair, first[:, 0] - edges[pair], first[:, 1] - others[pair], last[:, 0] - first[:, 0] + 1])
+    return runs[np.lexsort((runs[:, 2], runs[:, 1], runs[:, 0]))]
+
+
+def _bands(runs: np.ndarray, enough: float) -> list[np.ndarray]:
+    """Runs that may belong to one passage, as they lie about equally far apart in both texts."""
+    if not len(runs):
+        return []
+    apart = runs[:, 1] - runs[:, 2]
+    order = np.lexsort((apart, runs[:, 0]))
+    opens = np.diff(runs[order, 0], prepend=-1) != 0
+    opens |= np.diff(apart[order], prepend=0) > GAP + 2 * SIZE
+    band = np.empty(len(runs), np.int64)
+    band[order] = np.cumsum(opens) - 1
+    keep = np.flatnonzero((np.bincount(band, runs[:, 3]) >= enough)[band])
+    keep = keep[np.argsort(band[keep], kind="stable")]
+    return np.split(runs[keep], np.flatnonzero(np.diff(band[keep])) + 1) if len(keep) else []
+
+
+def shared_passages(runs: np.ndarray, min_words: int, share: float) -> list[tuple[int, int]]:
+    """(first word, words) of the passages of a text that another one has too, from their common runs.
+
+    Runs of equal shingles are followed over changed words. What counts is the whole: at least ``min_words``
+    in both texts, and ``share`` of all its shingles in common.
+    """
+    least, found, reach = min_words - SIZE + 1, [], 0
+    firsts, ends, at = runs[:, 0].tolist(), runs[:, 0] + runs[:, 2], -1
+    while True:
+        at += 1
+        # On to the next run that holds words not yet covered.
+        while at < len(runs) and not (beyond := ends[at:at + 1024] > reach).any():
+            at += 1024
+        if at >= len(runs):
+            break
+        at += int(beyond.argmax())
+        i, j, length = runs[at].tolist()
+        end_i, end_j, common = i + length, j + length, length
+        best = end_i if length >= least else 0
+        following = at + 1
+        while True:
+            # Runs may overlap a little where a word was put in between equal ones.
+            following = bisect_left(firsts, end_i - SIZE + 1, following)
+            near = runs[following:bisect_right(firsts, end_i + GAP + SIZE, following)]
+            if not len(near):
+                break
+            skip_i, skip_j = near[:, 0] - end_i, near[:, 1] - end_j
+            over = np.maximum(0, -np.minimum(skip_i, skip_j))
+            # The next run is the one that leaves out the fewest words of both texts.
+            away = np.where((over < np.minimum(near[:, 2], SIZE)) & (skip_j <= GAP + SIZE), np.abs(skip_i) + np.abs(skip_j), FAR)
+            chosen = int(away.argmin())
+            if away[chosen] == FAR:
+                break
+            following += chosen + 1
+            common += int(near[chosen, 2] - over[chosen])
+            end_i, end_j = int(near[chosen, 0] + near[chosen, 2]), int(near[chosen, 1] + near[chosen, 2])
+            sizes = end_i - i, end_j - j
+            spare = common - share * (sum(sizes) - common)
+            if min(sizes) >= least and spare >= 0:
+                best = end_i
+            # What follows is then long enough without this beginning, or too short to make up for it.
+            if spare < -least:
+                break
+        if best > reach:
+            found.append((i, best - i + SIZE - 1))
+            reach = best
+    return found
+
+
+def _verify(min_words: int, share: float):
+    """Passages of each pair of documents, measured on the words of both."""
+    # Two passages of the least length have so many shingles in common.
+    enough = 2 * (min_words - SIZE + 1) * share / (1 + share)
 
-def _passages(min_words: int, share: float):
-    """Joins the stretches of each document into passages."""
     def run(batches):
         for batch in batches:
-            out = []
-            for doc, stretches in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                begin = end = common = longest = 0
-                kept_in = None
-                for s in [*sorted(stretches, key=lambda s: (s["first"], -s["end"])), None]:
-                    if s is None or kept_in is not None and s["first"] > end + GAP:
-                        # Both ends may be up to three words short.
-                        if end - begin >= min_words - 2 * (STEP - 1) and common >= share * (end - begin):
-                            out.append((doc, begin, end - begin, kept_in))
-                        kept_in, longest = None, 0
-                        if s is None:
-                            break
-                    if kept_in is None:
-                        begin = end = s["first"]
-                        common = 0
-                    common += max(0, s["end"] - max(end, s["first"]))
-                    end = max(end, s["end"])
-                    if s["end"] - s["first"] > longest:
-                        longest, kept_in = s["end"] - s["first"], s["other"]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in out], pa.int64()) for i in range(4)], names=["doc", "first_word", "n_words", "kept_in"])
+            for small in range(0, batch.num_rows, 256):
+                rows = batch.slice(small, 256)
+                (one, edges), (two, others) = (shingle_hashes(*text_buffer(rows.column(c))) for c in (2, 3))
+                runs = common_runs(one, two, edges, others)
+                docs, kept = rows.column(0).to_pylist(), rows.column(1).to_pylist()
+                out = [(docs[band[0, 0]], first, size, kept[band[0, 0]]) for band in _bands(runs, enough)
+                       for first, size in shared_passages(band[:, 1:], min_words, share)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r[i] for r in out], pa.int64()) for i in range(4)], names=["doc", "first_word", "n_words", "kept_in"])
     return run
 
 
+def _widest(batches):
+    """As few passages of each document as cover all words that any of them covers."""
+    for batch in batches:
+        out = []
+        for doc, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            reach, chosen = 0, None
+            for p in sorted(found, key=lambda p: (p["first_word"], -p["n_words"], p["kept_in"])):
+                if chosen and p["first_word"] > reach:
+                    out.append((doc, *chosen.values()))
+                    reach, chosen = chosen["first_word"] + chosen["n_words"], None
+                if p["first_word"] + p["n_words"] > (chosen["first_word"] + chosen["n_words"] if chosen else reach):
+                    chosen = p
+            if chosen:
+                out.append((doc, *chosen.values()))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[i] for r in out], pa.int64()) for i in range(4)], names=["doc", "first_word", "n_words", "kept_in"])
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       min_words: int = 50, share: float = 0.75) -> DataFrame:
     """``key``, first_word (from 0), n_words and kept_in for every passage that a smaller document, kept_in, has too.
 
-    ``share`` is the least part of a passage's words that must lie in common stretches.
+    ``share`` is the least part of the shingles of both passages that they have in common.
     """
     ship_with_tasks()
     source = docs.where(F.col(key).isNotNull()).select(
         F.col(key).cast("bigint").alias("key"), F.col(text).cast("binary").alias("text"))
     width = min_words - SIZE + 1
-    # About two windows for each ``width`` words of six bytes, for every hash function.
+    # Three quarters of what the shortest passages have in common; the rest may lie in very short runs.
+    enough = 0.75 * 2 * (min_words - SIZE + 1) * share / (1 + share)
+    # About two windows for each ``width`` words of six bytes.
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(6, (size * 2 * HASHES // (6 * width * WINDOWS_A_PART)).bit_length())
-    stretches = (
-        source.mapInArrow(_scatter(bits, width), "part int, a binary, b binary, c binary, d binary")
-        .groupBy("part").applyInArrow(_meet, "doc bigint, first bigint, end bigint, other bigint")
-        .groupBy("doc").agg(F.collect_list(F.struct("first", "end", "other")).alias("stretches"))
+    bits = max(6, (size * 2 // (6 * width * WINDOWS_A_PART)).bit_length())
+    pairs = (
+        source.mapInArrow(_scatter(bits, width, enough), "part int, a binary, b binary, c binary, d binary")
+        .groupBy("part").applyInArrow(_meet(enough), "doc bigint, other bigint").distinct()
+    )
+    one, two = (source.select(F.col("key").alias(k), F.col("text").alias(t)) for k, t in (("doc", "one"), ("other", "two")))
+    columns = "doc bigint, first_word bigint, n_words bigint, kept_in bigint"
+    return (
+        pairs.join(one, "doc").join(two, "other").select("doc", "other", "one", "two")
+        .mapInArrow(_verify(min_words, share), columns)
+        .groupBy("doc").agg(F.collect_list(F.struct("first_word", "n_words", "kept_in")).alias("found"))
+        .mapInArrow(_widest, columns).withColumnRenamed("doc", key)
     )
-    return stretches.mapInArrow(
-        _passages(min_words, share), "doc bigint, first_word bigint, n_words bigint, kept_in bigint"
-    ).withColumnRenamed("doc", key)
 
 
 def _cut(batches):

@@ -115,6 +115,17 @@ def test_passages_repeat_earlier_documents_and_can_be_cut(spark, docs, texts):
     assert all(left[i] == by_id[i] for i in (60, 80, 200))
 
 
+def test_passages_are_measured_in_one_document(spark):
+    """Neighbouring lines known from two documents are no passage of either, nor is a run below the least length."""
+    rng = random.Random(11)
+    first, second, short, whole = (sentence(rng, n) for n in (30, 30, 47, 50))
+    texts = [first + sentence(rng, 40), second + sentence(rng, 40), sentence(rng, 40) + first + second + sentence(rng, 40),
+             short + sentence(rng, 30), sentence(rng, 30) + short + sentence(rng, 30),
+             whole + sentence(rng, 30), sentence(rng, 30) + whole + sentence(rng, 30)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert [tuple(r) for r in passages.repeated_passages(table).collect()] == [(6, 30, 50, 5)]
+
+
 def test_quality_measures_match_a_plain_count(docs, texts):
     got = {r.doc_id: r for r in quality_rules.apply_rules(docs).collect()}
     for i, t in texts:
