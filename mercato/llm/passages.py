@@ -2,7 +2,8 @@
 
 Under a hash function the smallest shingle of a text splits it in two, and so on: the Cartesian tree of
 its hashes. A node with its reach, a compact window, stands for every stretch inside the reach that
-holds the node, as all of these have the same min-hash.
+holds the node, as all of these have the same min-hash. Two passages that are alike share a stretch without
+changes; windows as long as that stretch cannot miss it.
 
 Windows with equal min-hashes meet in numpy, part of the hash space by part, and tell which documents to compare.
 Of a frequent min-hash, a window is held against the smallest document and the next smaller ones among those that
@@ -21,7 +22,6 @@ passages; other columns are not carried along. Keys must be whole numbers.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,6 @@ OFTEN = 32               # windows of a min-hash so frequent in one part of a ta
 WINDOWS_A_PART = 1 << 20
 GAP = 12                 # words that may differ between two common runs
 PAIRS_AT_ONCE = 1 << 20
-FAR = 1 << 30
 _PLACES, _REPEAT = np.uint64((1 << 28) - 1), np.uint64(1 << 28)
 _SCATTER = np.uint64(0x9E3779B1)
 _GATHER = np.uint64(pow(0x9E3779B1, -1, 1 << 28))
@@ -203,6 +202,16 @@ def _meet(enough: float):
     return run
 
 
+def unchanged_run(least: int, share: float) -> int:
+    """So many shingles in a row are equal in any two passages of ``least`` shingles with ``share`` in common.
+
+    A change costs both passages at least ``SIZE`` - 1 shingles, so many changes need long passages.
+    """
+    lost = SIZE - 1
+    return max(1, min([least, *(
+        int((max(least, lost * n * (1 + share) / (1 - share)) - lost * n) / (n + 1)) for n in range(1, least) if share < 1)]))
+
+
 def common_runs(one: np.ndarray, two: np.ndarray, edges: np.ndarray, others: np.ndarray) -> np.ndarray:
     """(pair, place in one, place in two, length) of all longest runs of equal shingles, in order.
 
@@ -254,6 +263,22 @@ def _bands(runs: np.ndarray, enough: float) -> list[np.ndarray]:
     return np.split(runs[keep], np.flatnonzero(np.diff(band[keep])) + 1) if len(keep) else []
 
 
+def _next_run(runs: np.ndarray, at: int) -> tuple[int, int]:
+    """The run that follows and leaves out the fewest words of both texts, and by how much the two overlap; -1 for none."""
+    end_i, end_j = runs[at, 0] + runs[at, 2], runs[at, 1] + runs[at, 2]
+    # Runs may overlap a little where a word was put in between equal ones.
+    start, stop = np.searchsorted(runs[:, 0], [end_i - SIZE + 1, end_i + GAP + SIZE + 1])
+    start = max(at + 1, int(start))
+    near = runs[start:stop]
+    skip_i, skip_j = near[:, 0] - end_i, near[:, 1] - end_j
+    over = np.maximum(0, -np.minimum(skip_i, skip_j))
+    fits = np.flatnonzero((over < np.minimum(near[:, 2], SIZE)) & (skip_j <= GAP + SIZE))
+    if not len(fits):
+        return -1, 0
+    chosen = int(fits[(np.abs(skip_i) + np.abs(skip_j))[fits].argmin()])
+    return start + chosen, int(over[chosen])
+
+
 def shared_passages(runs: np.ndarray, min_words: int, share: float) -> list[tuple[int, int]]:
     """(first word, words) of the passages of a text that another one has too, from their common runs.
 
@@ -261,39 +286,24 @@ def shared_passages(runs: np.ndarray, min_words: int, share: float) -> list[tupl
     in both texts, and ``share`` of all its shingles in common.
     """
     least, found, reach = min_words - SIZE + 1, [], 0
-    firsts, ends, at = runs[:, 0].tolist(), runs[:, 0] + runs[:, 2], -1
-    while True:
-        at += 1
-        # On to the next run that holds words not yet covered.
-        while at < len(runs) and not (beyond := ends[at:at + 1024] > reach).any():
-            at += 1024
-        if at >= len(runs):
-            break
-        at += int(beyond.argmax())
-        i, j, length = runs[at].tolist()
-        end_i, end_j, common = i + length, j + length, length
-        best = end_i if length >= least else 0
-        following = at + 1
+    rows, following = runs.tolist(), {}
+    for start, (i, j, length) in enumerate(rows):
+        if i + length <= reach:
+            continue
+        common, at = length, start
+        best = i + length if length >= least else 0
         while True:
-            # Runs may overlap a little where a word was put in between equal ones.
-            following = bisect_left(firsts, end_i - SIZE + 1, following)
-            near = runs[following:bisect_right(firsts, end_i + GAP + SIZE, following)]
-            if not len(near):
-                break
-            skip_i, skip_j = near[:, 0] - end_i, near[:, 1] - end_j
-            over = np.maximum(0, -np.minimum(skip_i, skip_j))
-            # The next run is the one that leaves out the fewest words of both texts.
-            away = np.where((over < np.minimum(near[:, 2], SIZE)) & (skip_j <= GAP + SIZE), np.abs(skip_i) + np.abs(skip_j), FAR)
-            chosen = int(away.argmin())
-            if away[chosen] == FAR:
+            if at not in following:
+                following[at] = _next_run(runs, at)
+            at, over = following[at]
+            if at < 0:
                 break
-            following += chosen + 1
-            common += int(near[chosen, 2] - over[chosen])
-            end_i, end_j = int(near[chosen, 0] + near[chosen, 2]), int(near[chosen, 1] + near[chosen, 2])
-            sizes = end_i - i, end_j - j
+            first_i, first_j, length = rows[at]
+            common += length - over
+            sizes = first_i + length - i, first_j + length - j
             spare = common - share * (sum(sizes) - common)
             if min(sizes) >= least and spare >= 0:
-                best = end_i
+                best = first_i + length
             # What follows is then long enough without this beginning, or too short to make up for it.
             if spare < -least:
                 break
@@ -349,7 +359,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ship_with_tasks()
     source = docs.where(F.col(key).isNotNull()).select(
         F.col(key).cast("bigint").alias("key"), F.col(text).cast("binary").alias("text"))
-    width = min_words - SIZE + 1
+    width = unchanged_run(min_words - SIZE + 1, share)
     # Three quarters of what the shortest passages have in common; the rest may lie in very short runs.
     enough = 0.75 * 2 * (min_words - SIZE + 1) * share / (1 + share)
     # About two windows for each ``width`` words of six bytes.

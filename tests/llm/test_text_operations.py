@@ -126,6 +126,21 @@ def test_passages_are_measured_in_one_document(spark):
     assert [tuple(r) for r in passages.repeated_passages(table).collect()] == [(6, 30, 50, 5)]
 
 
+def test_passages_are_found_whichever_word_is_changed(spark):
+    rng = random.Random(12)
+    rows, expected = [], set()
+    for at in range(55):
+        for kind in range(3):  # another word, one more, one less
+            passage = sentence(rng, 55)
+            copy = passage[:at] + [["changed"], ["added", passage[at]], []][kind] + passage[at + 1:]
+            rows += [sentence(rng, 40) + passage + sentence(rng, 40), sentence(rng, 40) + copy + sentence(rng, 40)]
+            expected.add((len(rows) - 1, len(rows) - 2))
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id bigint, text string")
+    found = passages.repeated_passages(table).collect()
+    assert {(r.doc_id, r.kept_in) for r in found} == expected
+    assert all(r.first_word >= 40 and 50 <= r.n_words <= 56 for r in found)
+
+
 def test_quality_measures_match_a_plain_count(docs, texts):
     got = {r.doc_id: r for r in quality_rules.apply_rules(docs).collect()}
     for i, t in texts:
