@@ -36,8 +36,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 REMEMBERED = 150_000
 
 
-def _byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
-    """Ids of a byte-level vocabulary by the bytes they stand for.
+def _vocabulary(tokenizer_json: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of a byte-level vocabulary by the bytes they stand for, and those of its added tokens by their text.
 
     Its file writes printable bytes as themselves and the others, in order, as characters from 256 on.
     """
@@ -45,19 +45,23 @@ def _byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     tokenizer = json.loads(tokenizer_json)
-    special = {t["content"] for t in tokenizer["added_tokens"]}
-    return {bytes(byte_of[c] for c in token): i for token, i in tokenizer["model"]["vocab"].items() if token not in special}
+    added = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in tokenizer["model"]["vocab"].items() if token not in added}
+    return ranks, added
 
 
 class Encoder(dict):
     """Token ids of texts as little-endian unsigned 32-bit bytes, remembering those of common stretches.
 
-    Takes a byte-level vocabulary whose ids follow the order of its merges. Special tokens written in a
-    text are ordinary text.
+    Takes a byte-level vocabulary whose ids follow the order of its merges. An added token written in a
+    text, such as an end marker, has its own id and parts the text around it.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
         super().__init__()
+        self.added = {token: np.uint32(i).tobytes() for token, i in added.items()}
+        # Of tokens that begin at the same place the longest one counts; without any, nothing fits.
+        self.marker = re.compile("(" + ("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)") + ")")
         self.bpe = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, stretch: str) -> bytes:
@@ -68,14 +72,17 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, STRETCH.findall(text)))
+        parts = self.marker.split(text)
+        return b"".join(
+            self.added[part] if i % 2 else b"".join(map(self.__getitem__, STRETCH.findall(part)))
+            for i, part in enumerate(parts))
 
 
 def _cut(vocabulary, end_id: int, room: int):
     end = np.uint32(end_id).tobytes()
 
     def run(batches):
-        encode = Encoder(vocabulary.value).encode
+        encode = Encoder(*vocabulary.value).encode
         task = TaskContext.get().partitionId()
         ranks = np.zeros(room + 1, np.int64)
         for batch in batches:
@@ -106,7 +113,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, room: in
     """
     ship_with_tasks()
     with open(tokenizer_path, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(_byte_ranks(f.read()))
+        shared = docs.sparkSession.sparkContext.broadcast(_vocabulary(f.read()))
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
         _cut(shared, end_id, room),

@@ -192,6 +192,19 @@ def test_packing_gives_back_all_tokens(docs, texts):
     assert len({r.sequence_id for r in rows}) <= len(first_fit)
 
 
+def test_added_tokens_in_a_text_have_their_own_ids(spark):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    # Made-up texts that hold the end marker in various places.
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n\nb", "<|endoftext", "x<|endoftext|>y "]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.key: r.ids for r in packing.tokenized_pieces(table, path, 2, 128).collect()}
+    for i, text in enumerate(texts):
+        expected = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        assert got[i] == b"".join(x.to_bytes(4, "little") for x in expected)
+
+
 def test_language_is_learned_and_odd_texts_stay_undetermined(spark):
     rng = random.Random(3)
     words = {"aa": ["bano", "lipa", "noro"], "bb": ["schtrk", "wulfz", "grmpf"]}
