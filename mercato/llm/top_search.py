@@ -6,8 +6,8 @@ the k-th value; the summed histograms narrow that range, pass by pass, to a sing
 keeps only what reaches it, and of equal scores the smallest ids.
 
 Components are integers, floor(scale * x), so scores are exact. Defined results for odd rows:
-vectors that are null, hold a null or non-finite component or differ in length from the longest
-take no part; equal vectors rank by id; repeated rows stand for themselves, and a query only skips
+vectors that are null, empty or hold a null or non-finite component take no part; vectors are compared
+with those of their own length; equal vectors rank by id; repeated rows stand for themselves, and a query only skips
 rows with its own id; an empty table gives no rows.
 """
 
@@ -77,26 +77,9 @@ def _select(shared, least: np.ndarray, k: int):
     return run
 
 
-def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
-                queries_at_once: int = 2048) -> DataFrame:
-    """query_id, rank (from 1), vec_id and score of each query's ``k`` highest inner products.
-
-    ``vectors`` has vec_id and embedding. Queries are worked off in blocks of ``queries_at_once``,
-    the most that is ever sent to the executors.
-    """
-    ship_with_tasks()
-    spark = vectors.sparkSession
-    sound = F.col("embedding").isNotNull() & ~F.exists(
-        "embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    good = vectors.where(F.coalesce(sound, F.lit(False)) & F.col("vec_id").isNotNull())
-    width = good.agg(F.max(F.size("embedding"))).first()[0] or 0
-    whole = good.where((F.size("embedding") == width) & (F.size("embedding") > 0)).select(
-        "vec_id", is_query.alias("asked"),
-        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("v")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    candidates = whole.select("vec_id", "v")
-    asked = whole.where("asked").select("vec_id", "v").orderBy("vec_id")
-    longest = whole.agg(F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))).first()[0] or 0.0
+def _search(candidates: DataFrame, asked: DataFrame, longest: float, k: int, queries_at_once: int) -> list[DataFrame]:
+    """The best matches of each block of queries among vectors of one length, at most ``k`` a task and query."""
+    spark = candidates.sparkSession
     results, last = [], None
     while True:
         block = (asked if last is None else asked.where(F.col("vec_id") > last)).limit(queries_at_once).toPandas()
@@ -126,6 +109,33 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
                 break
             step = np.ceil(step / BINS)
         results.append(candidates.mapInArrow(_select(shared, lows, k), "query_id bigint, vec_id bigint, score bigint"))
+    return results
+
+
+def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
+                queries_at_once: int = 2048) -> DataFrame:
+    """query_id, rank (from 1), vec_id and score of each query's ``k`` highest inner products.
+
+    ``vectors`` has vec_id and embedding. Queries are worked off in blocks of ``queries_at_once``,
+    the most that is ever sent to the executors.
+    """
+    ship_with_tasks()
+    spark = vectors.sparkSession
+    sound = F.col("embedding").isNotNull() & ~F.exists(
+        "embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    good = vectors.where(F.coalesce(sound, F.lit(False)) & F.col("vec_id").isNotNull())
+    whole = good.where(F.size("embedding") > 0).select(
+        "vec_id", is_query.alias("asked"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("v")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    squares = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
+    widths = whole.groupBy(F.size("v").alias("width")).agg(
+        F.max(squares).alias("longest"), F.max("asked").alias("asked")).where("asked").orderBy("width").collect()
+    results = []
+    for width, longest, _ in widths:
+        alike = whole.where(F.size("v") == width)
+        results += _search(alike.select("vec_id", "v"), alike.where("asked").select("vec_id", "v").orderBy("vec_id"),
+                           longest, k, queries_at_once)
     if not results:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     found = results[0]

@@ -56,3 +56,10 @@ def test_top_search_equals_a_full_scan(spark):
     got = top_search.top_matches(table, F.col("vec_id").isin(list(range(0, 300, 50))), queries_at_once=4)
     assert {tuple(r) for r in got.collect()} == expected
     assert top_search.top_matches(table.where("vec_id < 0"), F.lit(True)).count() == 0
+
+
+def test_vectors_are_searched_among_those_of_their_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 1.0]), (4, [1.0] * 3), (5, [1.0] * 4), (6, [2.0] * 4)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = top_search.top_matches(table, F.lit(True), k=1, scale=1).collect()
+    assert {tuple(r) for r in got} == {(1, 1, 2, 2), (2, 1, 1, 2), (3, 1, 1, 0), (5, 1, 6, 8), (6, 1, 5, 8)}
