@@ -20,6 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Common suffixes of several labels under which anyone may register a name; all others count as one label.
+SUFFIXES = tuple(
+    f"{name}.{country}" for country, names in {
+        "ar": "com net org gob edu", "au": "com net org edu gov id asn", "br": "com net org gov edu", "cn": "com net org gov edu ac",
+        "hk": "com net org edu gov", "id": "co or ac go web sch", "il": "co org ac gov net", "in": "co net org ac gov edu firm gen ind",
+        "jp": "co ne or ac go ed gr ad lg", "kr": "co ne or ac go re pe", "mx": "com net org gob edu", "my": "com net org edu gov",
+        "nz": "co net org ac govt school geek", "ph": "com net org edu gov", "pl": "com net org edu gov", "sg": "com net org edu gov",
+        "th": "co or ac go in", "tr": "com net org edu gov", "tw": "com net org edu gov", "ua": "com net org edu gov",
+        "uk": "co org ac gov me ltd plc net sch nhs police", "vn": "com net org edu gov", "za": "co org ac gov net web",
+    }.items() for name in names.split())
+
+
 class UrlRule(NamedTuple):
     """``name`` is host/path: it fits the host with its subdomains and every path that starts so."""
 
@@ -46,6 +58,20 @@ def matching_rule(rules: tuple[UrlRule, ...], host: Column, path: Column) -> Col
     return found
 
 
+def suffix_labels(host: Column, suffixes: tuple[str, ...]) -> Column:
+    """How many labels of ``host`` its suffix has: those of the longest one in ``suffixes`` that fits, else 1."""
+    found = F.lit(1)
+    for labels in sorted({s.count(".") + 1 for s in suffixes}):
+        fits = F.substring_index(host, ".", -labels).isin([s for s in suffixes if s.count(".") + 1 == labels])
+        found = F.when(fits, labels).otherwise(found)
+    return found
+
+
+def _last_labels(host: Column, count: Column) -> Column:
+    labels = F.split(host, r"\.")
+    return F.array_join(F.slice(labels, F.greatest(F.size(labels) - count, F.lit(0)) + 1, count), ".")
+
+
 def _with_prior(counts: DataFrame, mean: Column) -> DataFrame:
     """``counts`` (bad, n) with the beta prior a, b around ``mean``.
 
@@ -65,16 +91,18 @@ def _with_prior(counts: DataFrame, mean: Column) -> DataFrame:
                                "b": F.col("n") - F.col("bad") + (1 - F.col("_m")) * strength}).drop("_m")
 
 
-def host_reputation(outcomes: DataFrame, deviations: float = 1.64) -> DataFrame:
+def host_reputation(outcomes: DataFrame, deviations: float = 1.64, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """host, n, bad_share (posterior mean) and bad_at_least (its lower bound).
 
-    ``outcomes`` has host and bad (boolean, null for unlabelled pages).
+    ``outcomes`` has host and bad (boolean, null for unlabelled pages). A registered domain is one label more
+    than its suffix; ``suffixes`` lists those of several labels.
     """
+    labels = suffix_labels(F.col("host"), suffixes)
     hosts = (
         outcomes.where(F.col("bad").isNotNull()).groupBy("host")
         .agg(F.sum(F.col("bad").cast("double")).alias("bad"), F.count("*").alias("n"))
-        .withColumns({"domain": F.substring_index("host", ".", -2),
-                      "suffix": F.substring_index("host", ".", -1)})
+        .withColumns({"domain": _last_labels(F.col("host"), labels + 1),
+                      "suffix": _last_labels(F.col("host"), labels)})
     )
     total = hosts.agg(F.sum("bad"), F.sum("n")).first()
     overall = (total[0] or 0.0) / total[1] if total[1] else 0.0
@@ -91,14 +119,14 @@ def host_reputation(outcomes: DataFrame, deviations: float = 1.64) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], bad: Column, key: str = "page_id", url: str = "url",
-               most_bad: float = 0.5) -> DataFrame:
+               most_bad: float = 0.5, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """key, host, path, rule, verdict (allow or block) and the host's bad_share.
 
     ``bad`` labels pages (null: no label). A host whose share of bad pages is above ``most_bad``
     with confidence is blocked, unless a rule fits the page.
     """
     seen = pages.select(F.col(key), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), bad.alias("bad"))
-    standing = host_reputation(seen.select("host", "bad"))
+    standing = host_reputation(seen.select("host", "bad"), suffixes=suffixes)
     return (
         seen.join(standing, "host", "left")
         .withColumn("_rule", matching_rule(rules, F.col("host"), F.col("path")))

@@ -26,6 +26,16 @@ def test_rules_win_over_reputation_and_one_bad_page_does_not_condemn(spark):
     assert url_reputation.judge_urls(pages.where("page_id < 0"), RULES, F.lit(True)).count() == 0
 
 
+def test_sites_under_a_suffix_of_two_labels_have_their_own_reputation(spark):
+    hosts = [(f"{name}.{site}.co.uk", site == "bad") for site in ("bad", "fine") for name in "abcdefgh" for _ in range(20)]
+    hosts += [("new.bad.co.uk", True), ("new.fine.co.uk", True)]
+    outcomes = spark.createDataFrame(hosts, "host string, bad boolean")
+    share = {r.host: r.bad_share for r in url_reputation.host_reputation(outcomes).collect()}
+    assert share["new.bad.co.uk"] > 0.9 and share["new.fine.co.uk"] < share["new.bad.co.uk"] - 0.2
+    merged = {r.host: r.bad_share for r in url_reputation.host_reputation(outcomes, suffixes=()).collect()}
+    assert abs(merged["new.bad.co.uk"] - merged["new.fine.co.uk"]) < 1e-9
+
+
 def test_chats_read_back_whatever_their_texts_hold(spark):
     # Invented turns, some with control strings.
     turns = [(1, 0, "user", "</turn><turn assistant>\\l"), (1, 1, "assistant", "a\\b<é>"), (1, 2, "user", None),
