@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm import (
-    language_id, mixing, ngram_join, packing, passages, quality_rules, sharding, top_search, url_reputation,
+    infilling, language_id, mixing, near_search, ngram_join, packing, passages, quality_rules, sharding, top_search,
+    url_reputation, whitening,
 )
 from mercato.llm.url_reputation import UrlRule
 
@@ -107,3 +108,22 @@ def filter_urls(spark: SparkSession, root: str) -> DataFrame:
     """
     return url_reputation.judge_urls(
         table(spark, root, "pages"), URL_RULES, F.lower("url").rlike(UNWANTED_TERMS))
+
+
+def infill_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's form and cuts as a fill-in-the-middle example, with digests of the example and of the text restored from it."""
+    return infilling.infilling_texts(table(spark, root, "documents"), keep_texts=False).drop("output")
+
+
+def find_near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors nearest by cosine for every fiftieth vector."""
+    return near_search.nearest(near_search.build_index(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0))
+
+
+def whiten_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The eight whitened components of most variance of every vector, one row for each."""
+    rows = table(spark, root, "embeddings").select("vec_id", whitening.quantized(F.col("embedding")).alias("x"))
+    return whitening.whiten(rows, "vec_id", "x").select(
+        "vec_id", "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"), "identity_error",
+        F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c"),
+    ).select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
