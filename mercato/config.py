@@ -16,7 +16,7 @@ STORE_CONF = "mercato.store.dir"
 
 # Bumped whenever the layout of written tables changes, so that stores written
 # by an older layout are never read back as if they were current.
-LAYOUT_VERSION = "3"
+LAYOUT_VERSION = "4"
 
 
 def store_root(spark: SparkSession) -> str:

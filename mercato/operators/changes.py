@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.operators.cleaning import SPECS, with_core_sql
-from mercato.schemas import CORE_SCHEMAS, MONEY
+from mercato.schemas import CORE_SCHEMAS, SYNC_QUEUE
 
 # JSON layout of the images: money and dates arrive as text.
 _TEXT_TYPES = (T.DecimalType, T.DateType)
@@ -102,6 +102,33 @@ def capture_review_changes(change_log: DataFrame) -> DataFrame:
     )
 
 
+#: Queue -> the table whose changes it takes, and the columns that must differ for an update to count.
+CAPTURED = {
+    "product": ("products", ["product_name", "price"]),
+    "customer": ("customers", CUSTOMER_WATCHED),
+    "review": ("reviews", ["rating", "review_text", "review_date"]),
+}
+
+
+def payload(row: Column, queue: str) -> Column:
+    """What an entry of ``queue`` holds of a row; null for a null row."""
+    kind = SYNC_QUEUE[queue].dataType
+    return F.when(row.isNotNull(), F.struct(*[row[f.name].try_cast(f.dataType).alias(f.name) for f in kind.fields]))
+
+
+def queue_entries(change_log: DataFrame) -> DataFrame:
+    """Sync-queue rows of every captured change, with payloads; the change's seq is the queue_id."""
+    entries = None
+    for queue, (table, watched) in CAPTURED.items():
+        part = _captured(changes(change_log, table), watched).select(
+            F.col("seq").alias("queue_id"), F.lit(queue).alias("queue_name"), F.col("row_key").alias("entity_id"),
+            F.lit("PENDING").alias("sync_status"), F.col("ts").alias("created_at"),
+            *[(payload(F.col("after"), queue) if q == queue else F.lit(None).cast(SYNC_QUEUE[q].dataType)).alias(q)
+              for q in CAPTURED])
+        entries = part if entries is None else entries.unionByName(part)
+    return entries.select(*SYNC_QUEUE.fieldNames())
+
+
 def pending_changes(sync_queue: DataFrame) -> DataFrame:
     """The latest PENDING entry per (queue_name, entity_id), with the entry count."""
     return (
@@ -135,27 +162,6 @@ def latest_changes(change_log: DataFrame, tables: list[str] | None = None) -> Da
     )
 
 
-def apply_change_log(change_log: DataFrame, cores: dict[str, DataFrame]) -> DataFrame:
-    """Surviving keys of the four replicated tables after the whole log is applied.
-
-    A key's latest change decides: 'D' removes it, 'I' or 'U' makes its after
-    image the row. Keys without changes keep their starting row (last_seq and
-    after_json null).
-    """
-    start = None
-    for table in REPLICATED:
-        keys = cores[table].select(
-            F.lit(table).alias("source_table"), F.col(SPECS[table].key).alias("row_key")
-        )
-        start = keys if start is None else start.unionByName(keys)
-    latest = latest_changes(change_log)
-    return (
-        start.join(latest, ["source_table", "row_key"], "full_outer")
-        .where(F.col("op").isNull() | (F.col("op") != "D"))
-        .select("source_table", "row_key", "last_seq", "after_json")
-    )
-
-
 def replicated_copy(change_log: DataFrame, core: DataFrame, table: str) -> DataFrame:
     """One table brought up to date from the log, in the core table's columns and types."""
     key = SPECS[table].key

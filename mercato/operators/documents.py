@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mercato.functions.dates import midnight_utc
 from mercato.functions.text import blank_to_null, trim_text
 from mercato.operators.maintenance import rating_means
-from mercato.schemas import ACTIVITY_EVENT, CUSTOMER_DOCUMENT
+from mercato.schemas import ACTIVITY_EVENT
 from mercato.sources.feeds import POSITION
 
 ACTIVITY_LIST = "array<struct<timestamp:timestamp,action:string,product_id:bigint,category:string>>"
@@ -111,6 +111,14 @@ def customer_activity_profile(customers: DataFrame, activity: DataFrame) -> Data
     )
 
 
+def bring_activity(profiles: DataFrame, activity: DataFrame) -> DataFrame:
+    """``profiles`` with the activity and preferences of ``activity``; profiles it does not name stay as they are."""
+    fields = ["recent_activity_log", "customer_preferences"]
+    new = activity.select("customer_id_sql", F.struct(*fields).alias("_new"))
+    return profiles.join(new, "customer_id_sql", "left").withColumns({
+        f: F.when(F.col("_new").isNotNull(), F.col("_new")[f]).otherwise(F.col(f)) for f in fields}).drop("_new")
+
+
 def first_arrivals(activity: DataFrame) -> DataFrame:
     """Each event_id once, at the place it first arrived."""
     w = Window.partitionBy("event_id").orderBy(POSITION)
@@ -190,6 +198,3 @@ def find_documents(documents: DataFrame, key: str, keys: DataFrame) -> DataFrame
     """Documents whose ``key`` is among the values of ``keys`` (a one-column DataFrame)."""
     k = keys.select(F.col(keys.columns[0]).alias(key)).distinct()
     return documents.join(k, key, "left_semi")
-
-
-CUSTOMER_DOCUMENT_SCHEMA = CUSTOMER_DOCUMENT

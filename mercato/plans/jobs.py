@@ -20,7 +20,7 @@ from mercato.operators import (
     cleaning, documents, governance, maintenance, partitions, warehouse,
 )
 from mercato.plans.inputs import Inputs
-from mercato.schemas import CORE_NAME, CUSTOMER_DOCUMENT, FEED_NAMES, FEED_SCHEMAS
+from mercato.schemas import FEED_NAMES, FEED_SCHEMAS
 from mercato.sources import csv as csv_io
 from mercato.sources.feeds import POSITION
 from mercato.sources.store import Snapshot, Store, run_key
@@ -390,7 +390,3 @@ def csv_stage(spark: SparkSession, root: str) -> DataFrame:
         csv_io.stage_csv(spark, f"{folder}/{feed}", FEED_SCHEMAS[feed].fieldNames(), feed)
         for feed in FEED_NAMES
     ])
-
-
-CUSTOMER_DOCUMENT_SCHEMA = CUSTOMER_DOCUMENT
-CORE_TABLE_NAMES = list(CORE_NAME.values())

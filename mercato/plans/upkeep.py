@@ -168,15 +168,6 @@ def pending_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes.pending_changes(Inputs(spark, root).raw("sync_queue"))
 
 
-def apply_change_log(spark: SparkSession, root: str) -> DataFrame:
-    """Surviving keys of the four replicated tables; the updated copies are published together."""
-    i = Inputs(spark, root)
-    log = i.raw("change_log")
-    store = _store(spark, root)
-    store.publish("replica", {t: changes.replicated_copy(log, i.core(t), t) for t in changes.REPLICATED})
-    return changes.apply_change_log(log, i.cores())
-
-
 def reconcile_tables(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return changes.reconcile_products(i.raw("change_log"), i.core("products"))

@@ -38,6 +38,30 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """A small text file, written by the driver."""
+    fs, target = _fs(spark, path)
+    stream = fs.create(target, True)
+    stream.write(text.encode())
+    stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file, read by the driver."""
+    fs, source = _fs(spark, path)
+    stream = fs.open(source)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder."""
+    fs, parent = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(parent) if status.isDirectory()]
+
+
 class Snapshot:
     """The tables of one published snapshot; later publishes do not change them."""
 

@@ -1,22 +1,16 @@
-"""Draining the sync queue into the document collections as a stream.
+"""Draining a sync queue into stored document collections as a stream.
 
-Per micro-batch:
-
-* every PENDING entry gets its outcome (COMPLETED, or FAILED when its payload
-  is null) in ``status/batch=<id>``, failed entries also in
-  ``dead_letters/batch=<id>``;
-* the last applicable entry per entity of the batch goes to
-  ``upserts/batch=<id>``.
-
-A collection is its migrated documents with, per entity, the upsert of the
-highest queue_id over all batches. That makes the result independent of how
-entries were split into batches, and a replayed batch only rewrites its own
-folders.
+Per micro-batch every PENDING entry gets its outcome (COMPLETED, or FAILED when its payload is null) in
+``status/batch=<id>``, failed entries also in ``dead_letters/batch=<id>``, and the last applicable
+entry of each entity is merged into the collection of its queue. A document remembers the last entry
+applied to it and skips that and earlier ones, so neither the split into batches, nor late entries, nor
+a batch that is run again after a failure change the result.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,66 +18,46 @@ from pyspark.sql import types as T
 
 from mercato.operators import sync
 from mercato.schemas import SYNC_QUEUE
+from mercato.sources.keyed import Change, KeyedTables
+from mercato.sources.store import Store
 from mercato.streaming.runner import read_batches, run_available, stream_table, write_batch
 
-QUEUES = ["product", "customer", "review"]
-
 STATUS_SCHEMA = T.StructType([
     T.StructField("queue_id", T.LongType()), T.StructField("queue_name", T.StringType()),
     T.StructField("entity_id", T.LongType()), T.StructField("status", T.StringType()),
 ])
 
 
-def _upsert_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("queue_name", T.StringType()), T.StructField("entity_id", T.LongType()),
-        T.StructField("queue_id", T.LongType()),
-        *[f for f in SYNC_QUEUE.fields if f.name in QUEUES],
-    ])
+def collections(store: Store, group: str) -> KeyedTables:
+    """The document collections stored under ``group``."""
+    return KeyedTables(store, group, dict(sync.COLLECTIONS.values()))
+
+
+def load(targets: KeyedTables, documents: dict[str, DataFrame]) -> None:
+    """Fill the collections from ``documents``, untouched by any entry."""
+    targets.replace({name: docs.withColumns({
+        "last_synced_at": F.lit(None).cast("timestamp"), sync.LAST_ENTRY: F.lit(None).cast("bigint")})
+        for name, docs in documents.items()})
 
 
-def handle_batch(folder: str):
+def drain(spark: SparkSession, queue_path: str, folder: str, targets: KeyedTables, as_of: dt.datetime,
+          max_files_per_trigger: int | None = None) -> None:
+    """Apply every queue entry not seen by an earlier run to ``targets``, then stop."""
+    stream = stream_table(spark, queue_path, SYNC_QUEUE, max_files_per_trigger)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pending = batch.where(F.col("sync_status") == "PENDING")
+        pending = batch.where(F.col("sync_status") == "PENDING").persist()
         write_batch(sync.entry_status(pending), f"{folder}/status", batch_id)
         write_batch(sync.dead_letters(pending), f"{folder}/dead_letters", batch_id)
-        applicable = pending.where(~sync.payload_missing())
-        last = applicable.groupBy("queue_name", "entity_id").agg(
-            F.max_by(F.struct("queue_id", *QUEUES), F.col("queue_id")).alias("_e")
-        ).select("queue_name", "entity_id", "_e.queue_id", *[f"_e.{q}" for q in QUEUES])
-        write_batch(last, f"{folder}/upserts", batch_id)
-    return handle
+        targets.update({
+            name: Change(sync.last_applicable(pending, queue), "entity_id",
+                         partial(sync.apply_entries, queue=queue, as_of=as_of))
+            for queue, (name, _) in sync.COLLECTIONS.items()})
+        pending.unpersist()
 
-
-def drain(spark: SparkSession, queue_path: str, folder: str, max_files_per_trigger: int | None = None) -> None:
-    """Process every queue entry not seen by an earlier run, then stop."""
-    stream = stream_table(spark, queue_path, SYNC_QUEUE, max_files_per_trigger)
-    run_available(stream, handle_batch(folder), f"{folder}/checkpoint")
+    run_available(stream, handle, f"{folder}/checkpoint")
 
 
 def statuses(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of every PENDING entry read so far."""
-    return read_batches(spark, f"{folder}/status", STATUS_SCHEMA).drop("batch")
-
-
-def applied_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """Queue-shaped rows: the winning PENDING entry per entity over all batches."""
-    ups = read_batches(spark, f"{folder}/upserts", _upsert_schema())
-    latest = ups.groupBy("queue_name", "entity_id").agg(
-        F.max_by(F.struct("queue_id", *QUEUES), F.col("queue_id")).alias("_e"))
-    return latest.select(
-        F.col("_e.queue_id").alias("queue_id"), "queue_name", "entity_id",
-        F.lit("PENDING").alias("sync_status"), F.lit(None).cast("timestamp").alias("created_at"),
-        *[F.col(f"_e.{q}").alias(q) for q in QUEUES],
-    )
-
-
-def synced_collections(spark: SparkSession, folder: str, base: dict[str, DataFrame],
-                       as_of: dt.datetime) -> dict[str, DataFrame]:
-    """The three collections, whole documents, after every applied entry."""
-    entries = applied_entries(spark, folder)
-    return {
-        "customer_profiles": sync.upsert_customers(base["customer_profiles"], entries, as_of),
-        "product_catalog": sync.upsert_products(base["product_catalog"], entries, as_of),
-        "reviews": sync.upsert_reviews(base["reviews"], entries, as_of),
-    }
+    """Outcome of every PENDING entry read so far; an entry delivered twice has one."""
+    return read_batches(spark, f"{folder}/status", STATUS_SCHEMA).drop("batch").distinct()

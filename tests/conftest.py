@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,39 @@ def spark():
     yield session
 
 
+# Tables that the streams read.
+STREAMED = ("change_log", "sync_queue", "customer_activity")
+PIECES = 4
+
+
+@pytest.fixture(scope="session")
+def split_root(data_dir):
+    """A copy of the odd tables whose streamed tables are split into several files."""
+    src = f"{data_dir}/odd"
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in os.listdir(src):
+        table = name[:-len(".parquet")]
+        if table not in STREAMED:
+            shutil.copy(f"{src}/{name}", f"{root}/{name}")
+            continue
+        data = pq.read_table(f"{src}/{name}")
+        os.makedirs(f"{root}/{name}")
+        step = -(-data.num_rows // PIECES)
+        for i in range(PIECES):
+            pq.write_table(data.slice(i * step, step), f"{root}/{name}/part-{i:05d}.parquet")
+    return root
+
+
+def in_store(spark, run):
+    """Run ``run`` with a fresh store, so stream state starts empty."""
+    before = spark.conf.get("mercato.store.dir")
+    spark.conf.set("mercato.store.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    try:
+        return run()
+    finally:
+        spark.conf.set("mercato.store.dir", before)
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with every table under ``root`` as a view of its name."""
     con = duckdb.connect()

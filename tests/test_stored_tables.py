@@ -12,6 +12,7 @@ from mercato.operators import sync
 from mercato.plans import jobs, streams, upkeep
 from mercato.plans.inputs import Inputs
 from mercato.sources.store import Store
+from mercato.streaming import document_sync
 from tests.conftest import rows_of
 
 UTC = dt.timezone.utc
@@ -71,11 +72,11 @@ def test_a_failed_step_is_recorded_and_ends_the_refresh(spark, small, monkeypatc
 
 def test_synced_collections_hold_whole_documents(spark, small):
     streams.stream_document_sync(spark, small)
-    stored = Store(spark, store_for(spark, small)).pinned("synced_documents")
+    stored = document_sync.collections(Store(spark, store_for(spark, small)), "document_sync")
     i = Inputs(spark, small)
     base = jobs.document_collections(i.cores())
     for name, docs in base.items():
-        assert set(docs.columns) | {"last_synced_at"} == set(stored.read(name).columns)
+        assert set(docs.columns) | {"last_synced_at", "last_entry"} == set(stored.read(name).columns)
     specified = stored.read("product_catalog").where("specifications IS NOT NULL").count()
     assert specified == base["product_catalog"].count()
     flat = sync.sync_product_documents(base["product_catalog"], i.raw("sync_queue"))
