@@ -1,6 +1,6 @@
 """Search texts, text encoders, vector coverage and the vector text codec.
 
-Encoders are pluggable: any object with ``dims`` and ``encode(texts, mode)``
+Encoders are pluggable: any object with ``name``, ``dims`` and ``encode(texts, mode)``
 returning one vector (or None for a failure) per text. ``embed`` runs the
 encoder over Arrow batches with ``mapInPandas``; the only Python in the data
 path is the encoder itself. The built-in ``HashingEncoder`` is an offline,
@@ -27,11 +27,6 @@ ship_with_tasks()
 
 DIMS = 32
 
-# Text templates of the three kinds of entity, as the search corpus stores them.
-PRODUCT_TEMPLATE = "Product: {name}. Description: {description} Category: {category}. Price: ${price}"
-REVIEW_TEMPLATE = "Review Text: {text} Rating: {rating}/5"
-CUSTOMER_TEMPLATE = "Customer {first} from {city}, {state}."
-CUSTOMER_BUYS = " This customer primarily buys: {categories}."
 CUSTOMER_NEW = " This customer has no purchase history."
 
 
@@ -88,6 +83,8 @@ class HashingEncoder:
 
     TOKEN = re.compile(r"\w+", re.UNICODE)
 
+    name = "hashing-v1"
+
     def __init__(self, dims: int = DIMS):
         self.dims = dims
 
@@ -161,22 +158,22 @@ def missing_vectors(texts: DataFrame, vectors: DataFrame, dims: int = DIMS) -> D
     return texts.join(have, ["entity", "entity_id"], "left_anti")
 
 
-def embedding_coverage(texts: DataFrame, vectors: DataFrame) -> DataFrame:
+def embedding_coverage(texts: DataFrame, entities: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Per kind of entity: texts, entities with a stored vector (with or without a text), and vector lengths.
+
+    ``entities`` has entity and entity_id of everything that could have a vector.
+    """
     stored = vectors.where(F.col("embedding").isNotNull())
     dims = stored.groupBy("entity").agg(
         F.min(F.array_size("embedding")).alias("min_dims"),
         F.max(F.array_size("embedding")).alias("max_dims"))
-    with_vec = stored.select("entity", "entity_id").distinct()
-    counts = texts.join(with_vec.withColumn("_has", F.lit(1)), ["entity", "entity_id"], "left").groupBy(
-        "entity").agg(F.count(F.lit(1)).alias("rows_with_text"),
-                      F.count("_has").alias("rows_with_vector"))
+    with_text = texts.groupBy("entity").agg(F.count("*").alias("rows_with_text"))
+    with_vector = entities.join(stored, ["entity", "entity_id"], "left_semi").groupBy("entity").agg(
+        F.count("*").alias("rows_with_vector"))
     kinds = texts.sparkSession.createDataFrame([("product",), ("review",), ("customer",)], "entity string")
-    return kinds.join(counts, "entity", "left").join(dims, "entity", "left").select(
-        "entity",
-        F.coalesce("rows_with_text", F.lit(0)).cast("long").alias("rows_with_text"),
-        F.coalesce("rows_with_vector", F.lit(0)).cast("long").alias("rows_with_vector"),
-        "min_dims", "max_dims",
-    )
+    return kinds.join(with_text, "entity", "left").join(with_vector, "entity", "left").join(dims, "entity", "left").select(
+        "entity", F.coalesce("rows_with_text", F.lit(0)).alias("rows_with_text"),
+        F.coalesce("rows_with_vector", F.lit(0)).alias("rows_with_vector"), "min_dims", "max_dims")
 
 
 def vector_text_export(vectors: DataFrame, decimals: int = 8) -> DataFrame:
@@ -185,6 +182,14 @@ def vector_text_export(vectors: DataFrame, decimals: int = 8) -> DataFrame:
         vector_text("embedding", decimals).alias("vector_text"))
 
 
+def store_newest(held: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
+    """Rows of ``held`` with the vectors (entity_id, vector_id, embedding) that are no older than their own."""
+    new = vectors.select(F.col("entity_id").alias(key), F.struct("vector_id", "embedding").alias("_new"))
+    newer = F.col("_new").isNotNull() & (F.col("vector_id").isNull() | (F.col("_new.vector_id") >= F.col("vector_id")))
+    return held.join(new, key, "left").withColumns({
+        c: F.when(newer, F.col("_new")[c]).otherwise(F.col(c)) for c in ("vector_id", "embedding")}).drop("_new")
+
+
 # Expected-result SQL (DuckDB).
 VECTOR_TEXT_IO_SQL = """
 SELECT vector_id, CAST(len(embedding) AS INT) AS dims,

@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.config import store_for
 from mercato.functions.ratings import rating_intent as intent
-from mercato.operators import embedding, engagement, reports, search
+from mercato.functions.vectors import parse_vector_text
+from mercato.operators import embedding, engagement, phrases, reports, search
+from mercato.operators.cleaning import SPECS
 from mercato.plans.inputs import Inputs
+from mercato.sources.keyed import Change, KeyedTables
 from mercato.sources.store import Store
 
+#: Kind of entity with vectors -> its table.
+ENTITIES = {"product": "products", "review": "reviews", "customer": "customers"}
+
 
 def _categories_per_customer(i: Inputs) -> DataFrame:
     return reports.customer_categories(i.core("orders"), i.core("order_items"), i.core("products"),
@@ -58,11 +65,9 @@ def build_search_vectors(spark: SparkSession, root: str, encoder=None) -> DataFr
     i = Inputs(spark, root)
     store = Store(spark, store_for(spark, root))
     stored = i.raw("search_vectors").select("entity", "entity_id", "embedding")
-    try:
-        earlier = store.read_log("new_vectors").select("entity", "entity_id", "embedding")
-        stored = stored.unionByName(earlier)
-    except Exception:  # no earlier run
-        pass
+    if store.has_log("new_vectors"):
+        stored = stored.unionByName(store.read_log("new_vectors").select("entity", "entity_id", "embedding"))
+    encoder = encoder or embedding.HashingEncoder()
     todo = embedding.missing_vectors(_texts(i), stored)
     embedded = embedding.embed(todo, encoder, "document")
     run = str(time.time_ns())
@@ -70,7 +75,7 @@ def build_search_vectors(spark: SparkSession, root: str, encoder=None) -> DataFr
     embedded.write.mode("overwrite").parquet(staged)
     result = spark.read.parquet(staged)
     store.append("new_vectors", run, result.where(F.col("embedding").isNotNull())
-                 .select("entity", "entity_id", F.lit("hashing-v1").alias("model_version"), "embedding"))
+                 .select("entity", "entity_id", F.lit(encoder.name).alias("model_version"), "embedding"))
     return embedding.embed_report(result)
 
 
@@ -80,7 +85,73 @@ def vector_text_io(spark: SparkSession, root: str) -> DataFrame:
 
 def embedding_coverage(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return embedding.embedding_coverage(_texts(i), i.raw("search_vectors"))
+    entities = None
+    for entity, table in ENTITIES.items():
+        part = i.core(table).select(F.lit(entity).alias("entity"), F.col(SPECS[table].key).alias("entity_id"))
+        entities = part if entities is None else entities.unionByName(part)
+    return embedding.embedding_coverage(_texts(i), entities, i.raw("search_vectors"))
+
+
+def import_vectors(spark: SparkSession, root: str, texts: DataFrame | None = None) -> DataFrame:
+    """Load vector texts into the vector columns of the products, reviews and customers, by key.
+
+    ``texts`` has vector_id, entity, entity_id and vector_text; left out, it is the export of all stored
+    vectors. Texts that are no list of 32 finite numbers go to the list of failures and change nothing.
+    """
+    i = Inputs(spark, root)
+    store = Store(spark, store_for(spark, root))
+    if texts is None:
+        ids = i.raw("search_vectors").select("vector_id", "entity", "entity_id")
+        texts = ids.join(embedding.vector_text_export(i.raw("search_vectors")), "vector_id")
+    parsed = texts.withColumn("embedding", parse_vector_text("vector_text", embedding.DIMS))
+    store.publish("failed_vector_texts", {"texts": parsed.where("embedding IS NULL").drop("embedding")})
+
+    targets = KeyedTables(store, "vector_columns", {table: SPECS[table].key for table in ENTITIES.values()})
+    if not targets.exists():
+        targets.replace({table: i.core(table).withColumns({
+            "vector_id": F.lit(None).cast("bigint"), "embedding": F.lit(None).cast("array<float>")})
+            for table in ENTITIES.values()})
+    newest = parsed.where("embedding IS NOT NULL").groupBy("entity", "entity_id").agg(
+        F.max_by(F.struct("vector_id", "embedding"), "vector_id").alias("v")).select("entity", "entity_id", "v.*")
+    targets.update({
+        table: Change(newest.where(F.col("entity") == entity), "entity_id", partial(embedding.store_newest, key=SPECS[table].key))
+        for entity, table in ENTITIES.items()})
+    stored = None
+    for entity, table in ENTITIES.items():
+        part = targets.read(table).where("embedding IS NOT NULL").select(
+            F.lit(entity).alias("entity"), F.col(SPECS[table].key).alias("entity_id"), "vector_id", "embedding")
+        stored = part if stored is None else stored.unionByName(part)
+    return stored
+
+
+def answer_search_phrases(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The nearest products, reviews and customers for every phrase typed into the search, from texts alone.
+
+    The encoder is fitted to the candidates' texts. Texts and phrases that it fails on are stored beside the answers.
+    """
+    i = Inputs(spark, root)
+    texts = _texts(i).checkpoint()
+    encoder = phrases.CorpusEncoder(phrases.fit_weights(texts))
+    documents = embedding.embed(texts, encoder, "document").checkpoint()
+    asked = phrases.search_phrases(i.raw("customer_activity")).select(
+        F.lit("query").alias("entity"), F.monotonically_increasing_id().alias("entity_id"), F.col("search_text").alias("embed_text"))
+    asked = embedding.embed(asked.checkpoint(), encoder, "query").checkpoint()
+    answers = phrases.nearest_texts(
+        asked.where("embedding IS NOT NULL").select(
+            F.col("entity_id").alias("query_id"), F.col("embed_text").alias("search_text"), "embedding"),
+        documents.where("embedding IS NOT NULL"),
+        i.core("reviews").select(F.col("review_id").alias("entity_id"), "rating"), k)
+    failed = documents.unionByName(asked).where("embedding IS NULL").drop("embedding")
+    return Store(spark, store_for(spark, root)).publish("phrase_answers", {"answers": answers, "failed": failed}).read("answers")
+
+
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Five products for every buying customer, near to what they bought and new to them."""
+    i = Inputs(spark, root)
+    orders = i.core("orders").join(i.core("customers"), "customer_id", "left_semi").select("order_id", "customer_id")
+    bought = i.core("order_items").select("order_id", "product_id").join(orders, "order_id").select(
+        "customer_id", "product_id").distinct().join(i.core("products"), "product_id", "left_semi")
+    return search.recommend_products(i.core("products"), i.raw("search_vectors"), bought.checkpoint())
 
 
 def rating_intent(spark: SparkSession, root: str) -> DataFrame:

@@ -127,5 +127,9 @@ class Store:
         """Write one run's rows of an append log, replacing that run if it exists."""
         df.write.mode("overwrite").parquet(f"{self.path}/logs/{log}/run={run_key}")
 
+    def has_log(self, log: str) -> bool:
+        fs, folder = _fs(self.spark, f"{self.path}/logs/{log}")
+        return fs.exists(folder)
+
     def read_log(self, log: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/logs/{log}")

@@ -63,12 +63,20 @@ def test_embedding_is_deterministic_and_unit_length(spark):
         assert rows[i].embedding is None and rows[i].error
 
 
-def test_coverage_counts_stay_within_texts(spark, odd):
-    cover = search_jobs.embedding_coverage(spark, odd).collect()
-    assert {r.entity for r in cover} == {"product", "review", "customer"}
-    for r in cover:
-        assert 0 <= r.rows_with_vector <= r.rows_with_text
-        assert r.min_dims is None or r.min_dims <= r.max_dims
+def test_coverage_counts_entities_with_vectors_whether_or_not_they_have_texts(spark, odd):
+    i = Inputs(spark, odd)
+    vectors = [r for r in i.raw("search_vectors").collect() if r.embedding is not None]
+    tables = {"product": ("products", "product_id"), "review": ("reviews", "review_id"), "customer": ("customers", "customer_id")}
+    texts = {"product": search_jobs.product_embedding_text, "review": search_jobs.review_embedding_text,
+             "customer": search_jobs.customer_profile_text}
+    cover = {r.entity: r for r in search_jobs.embedding_coverage(spark, odd).collect()}
+    for entity, (table, key) in tables.items():
+        ids = {r[key] for r in i.core(table).collect()}
+        sizes = [len(r.embedding) for r in vectors if r.entity == entity]
+        assert tuple(cover[entity])[1:] == (
+            texts[entity](spark, odd).count(),
+            len(ids & {r.entity_id for r in vectors if r.entity == entity}), min(sizes), max(sizes))
+    assert len(cover) == 3
 
 
 def test_activity_profiles_hold_every_known_event(spark, odd):
