@@ -81,25 +81,26 @@ def _sample_features(batches):
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = 2000,
           size: int = 16, epochs: int = 12, rate: float = 0.5, precision: float = 0.998, seed: int = 7) -> Model:
-    """Fit the model on at most about ``sample_rows`` rows, as many of each language as can be.
+    """Fit the model on about ``sample_rows`` different texts, as many of each language as can be, and 20 at least.
 
-    Rows are chosen by a hash of their text, so equal tables give equal models. Predictions are
+    Texts are chosen by their hash, so equal tables give equal models, and count once however often they
+    are repeated; languages with few texts are gone through more often. Predictions are
     accepted from the lowest score at which ``precision`` of the kept-out ones are right.
     """
     ship_with_tasks()
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not counts:
         return Model([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0, 0.0)
-    each = max(1, sample_rows // len(counts))
+    each = max(20, sample_rows // len(counts))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 12) / float(1 << 52)
     chance = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, each / n))])
     sample = (
-        rows.where(draw <= chance[F.col("lang")])
+        rows.where(draw <= chance[F.col("lang")]).distinct()
         .select(F.col("text").cast("binary").alias("text"), "lang")
         .mapInArrow(_sample_features, "lang string, index array<int>, share array<float>")
-        .limit(2 * sample_rows).toPandas()
+        .limit(2 * each * len(counts)).toPandas()
     )
     languages = sorted(counts)
     target = sample["lang"].map({k: i for i, k in enumerate(languages)}).to_numpy()
@@ -107,7 +108,12 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_ro
     share = [np.asarray(x, np.float32) for x in sample["share"]]
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(target))
-    kept_out, learned = order[:len(order) // 5], order[len(order) // 5:]
+    # One text of each language is always learned from.
+    needed = order[np.unique(target[order], return_index=True)[1]]
+    order = np.concatenate([order[~np.isin(order, needed)], needed])
+    kept_out, learned = np.split(order, [min(len(order) // 5, len(order) - len(needed))])
+    sizes = np.bincount(target[learned], minlength=len(languages))
+    learned = np.repeat(learned, sizes.max() // sizes[target[learned]])
 
     embed = rng.normal(0, 0.3, (BUCKETS, size)).astype(np.float32)
     weights = rng.normal(0, 0.3, (size, len(languages))).astype(np.float32)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.shared import text_buffer
+from mercato.llm.shared import text_buffer, written
 from mercato.llm.shingles import SIZE, mix, shingle_hashes, text_parts
 from mercato.workers import ship_with_tasks
 
@@ -365,11 +365,12 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # About two windows for each ``width`` words of six bytes.
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(6, (size * 2 // (6 * width * WINDOWS_A_PART)).bit_length())
-    pairs = (
+    # Written first: if there are few pairs, they are sent to the texts, and only texts that are compared move.
+    pairs = written(
         source.mapInArrow(_scatter(bits, width, enough), "part int, a binary, b binary, c binary, d binary")
-        .groupBy("part").applyInArrow(_meet(enough), "doc bigint, other bigint").distinct()
-    )
+        .groupBy("part").applyInArrow(_meet(enough), "doc bigint, other bigint").distinct(), "pairs")
     one, two = (source.select(F.col("key").alias(k), F.col("text").alias(t)) for k, t in (("doc", "one"), ("other", "two")))
+    two = two.join(pairs.select("other").distinct(), "other", "left_semi")
     columns = "doc bigint, first_word bigint, n_words bigint, kept_in bigint"
     return (
         pairs.join(one, "doc").join(two, "other").select("doc", "other", "one", "two")

@@ -8,7 +8,6 @@ without words has none. Hashes have 64 bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +36,6 @@ def _byte_values() -> np.ndarray:
 _BYTES = _byte_values()
 
 
-@lru_cache(maxsize=2)
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.full(length, base, np.uint64)) for base in (_BASE, _INVERSE))
 
@@ -67,12 +65,13 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     stops = np.flatnonzero(closes) + 1
     hashes = np.empty(len(starts), np.uint64)
     done = 0
+    power, inverse = _powers(STRETCH + (1 << 12))
     for start, stop in _stretches(data, blank):
         until = np.searchsorted(starts, stop)
         if until == done:
             continue
-        size = 1 << int(stop - start - 1).bit_length()
-        power, inverse = _powers(max(size, STRETCH))
+        if stop - start > len(power):  # a very long word
+            power, inverse = _powers(stop - start)
         total = np.zeros(stop - start + 1, np.uint64)
         np.cumsum(_BYTES[data[start:stop]] * power[:stop - start], out=total[1:])
         a, b = starts[done:until] - start, stops[done:until] - start

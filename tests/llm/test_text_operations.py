@@ -6,8 +6,11 @@ The rows hold nulls, blanks, repeated rows, ties and columns whose names clash w
 from __future__ import annotations
 
 import os
+import pickle
 import random
 import re
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -218,6 +221,31 @@ def test_language_is_learned_and_odd_texts_stay_undetermined(spark):
     assert language_id.predict(odd, language_id.train(odd)).count() == 3
 
 
+def test_a_language_of_one_repeated_text_is_learned(spark):
+    rng = random.Random(8)
+    only = " ".join(rng.choices(["bano", "lipa", "noro"], k=12))
+    rows = [(only, "aa")] * 4000 + [(" ".join(rng.choices(["schtrk", "wulfz", "grmpf"], k=12)), "bb") for _ in range(300)]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    once = table.distinct().withColumn("doc_id", F.xxhash64("text"))
+    labels = {r.doc_id: r.lang for r in once.collect()}
+    assert {r.doc_id: r.lang_pred for r in language_id.predict(once, language_id.train(table)).collect()} == labels
+
+
+def test_workers_need_no_copy_of_the_package():
+    """What is sent to the workers names no module of this package that they would have to import."""
+    from pyspark import cloudpickle
+
+    from mercato.llm import infilling, near_search, whitening
+    from mercato.workers import ship_with_tasks
+    ship_with_tasks()
+    tasks = [passages._scatter(6, 16, 40.0), passages._meet(40.0), passages._verify(50, 0.75), ngram_join._describe, ngram_join._scatter(6),
+             infilling._write_out(True), near_search._encode, whitening._add_up]
+    script = "import pickle, sys; sys.modules['mercato'] = None; [pickle.loads(x) for x in pickle.load(sys.stdin.buffer)]"
+    sent = pickle.dumps([cloudpickle.dumps(t) for t in tasks])
+    done = subprocess.run([sys.executable, "-c", script], input=sent, capture_output=True)
+    assert done.returncode == 0, done.stderr.decode()
+
+
 def test_new_shard_takes_rows_only_into_itself(docs):
     rows = sharding.place(docs, "doc_id", sharding.even_tree(5))
     grown = sharding.place(rows.withColumn("was", F.col("shard")), "doc_id", sharding.even_tree(6))
