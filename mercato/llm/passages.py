@@ -22,6 +22,7 @@ passages; other columns are not carried along. Keys must be whole numbers.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -263,20 +264,19 @@ def _bands(runs: np.ndarray, enough: float) -> list[np.ndarray]:
     return np.split(runs[keep], np.flatnonzero(np.diff(band[keep])) + 1) if len(keep) else []
 
 
-def _next_run(runs: np.ndarray, at: int) -> tuple[int, int]:
+def _next_run(rows: list[list[int]], starts: list[int], at: int) -> tuple[int, int]:
     """The run that follows and leaves out the fewest words of both texts, and by how much the two overlap; -1 for none."""
-    end_i, end_j = runs[at, 0] + runs[at, 2], runs[at, 1] + runs[at, 2]
+    end_i, end_j = rows[at][0] + rows[at][2], rows[at][1] + rows[at][2]
     # Runs may overlap a little where a word was put in between equal ones.
-    start, stop = np.searchsorted(runs[:, 0], [end_i - SIZE + 1, end_i + GAP + SIZE + 1])
-    start = max(at + 1, int(start))
-    near = runs[start:stop]
-    skip_i, skip_j = near[:, 0] - end_i, near[:, 1] - end_j
-    over = np.maximum(0, -np.minimum(skip_i, skip_j))
-    fits = np.flatnonzero((over < np.minimum(near[:, 2], SIZE)) & (skip_j <= GAP + SIZE))
-    if not len(fits):
-        return -1, 0
-    chosen = int(fits[(np.abs(skip_i) + np.abs(skip_j))[fits].argmin()])
-    return start + chosen, int(over[chosen])
+    first = max(at + 1, bisect_left(starts, end_i - SIZE + 1))
+    best, chosen, overlap = 1 << 62, -1, 0
+    for n in range(first, bisect_left(starts, end_i + GAP + SIZE + 1, first)):
+        i, j, length = rows[n]
+        skip_i, skip_j = i - end_i, j - end_j
+        over = max(0, -min(skip_i, skip_j))
+        if over < min(length, SIZE) and skip_j <= GAP + SIZE and abs(skip_i) + abs(skip_j) < best:
+            best, chosen, overlap = abs(skip_i) + abs(skip_j), n, over
+    return chosen, overlap
 
 
 def shared_passages(runs: np.ndarray, min_words: int, share: float) -> list[tuple[int, int]]:
@@ -287,6 +287,7 @@ def shared_passages(runs: np.ndarray, min_words: int, share: float) -> list[tupl
     """
     least, found, reach = min_words - SIZE + 1, [], 0
     rows, following = runs.tolist(), {}
+    starts = [i for i, _, _ in rows]
     for start, (i, j, length) in enumerate(rows):
         if i + length <= reach:
             continue
@@ -294,7 +295,7 @@ def shared_passages(runs: np.ndarray, min_words: int, share: float) -> list[tupl
         best = i + length if length >= least else 0
         while True:
             if at not in following:
-                following[at] = _next_run(runs, at)
+                following[at] = _next_run(rows, starts, at)
             at, over = following[at]
             if at < 0:
                 break
@@ -399,7 +400,8 @@ def _cut(batches):
 def without_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the ``passages`` cut out of their texts; all columns are kept."""
     ship_with_tasks()
-    cuts = passages.groupBy(F.col(key).cast("bigint").alias("_key")).agg(
+    # Written, as both parts of the result need them; if there are few, no text has to move.
+    cuts = written(passages.select(key, "first_word", "n_words"), "passages").groupBy(F.col(key).cast("bigint").alias("_key")).agg(
         F.collect_list(F.struct("first_word", "n_words")).alias("_cuts"))
     joined = docs.join(cuts, docs[key].cast("bigint") == cuts["_key"], "left")
     row = F.struct(*[joined[c] for c in docs.columns if c != text])

@@ -36,8 +36,14 @@ def _byte_values() -> np.ndarray:
 _BYTES = _byte_values()
 
 
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.cumprod(np.full(length, base, np.uint64)) for base in (_BASE, _INVERSE))
+def _powers(length: int) -> list[np.ndarray]:
+    """The powers 1 to ``length`` of the base and of its inverse."""
+    tables = []
+    for base in (_BASE, _INVERSE):
+        few = np.cumprod(np.full(1024, base, np.uint64))
+        steps = np.cumprod(np.append(np.uint64(1), np.full(length // 1024, few[-1], np.uint64)))
+        tables.append(np.multiply.outer(steps, few).ravel()[:length])
+    return tables
 
 
 def _stretches(data: np.ndarray, blank: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -65,7 +71,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     stops = np.flatnonzero(closes) + 1
     hashes = np.empty(len(starts), np.uint64)
     done = 0
-    power, inverse = _powers(STRETCH + (1 << 12))
+    power, inverse = _powers(min(len(data), STRETCH + (1 << 12)))
     for start, stop in _stretches(data, blank):
         until = np.searchsorted(starts, stop)
         if until == done:
