@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import cleaning, engagement, reports, warehouse
+from mercato.config import store_for
+from mercato.operators import cleaning, engagement, reports, routines, warehouse
 from mercato.plans.inputs import Inputs
+from mercato.sources.store import Store
 
 
 def _core(table: str):
@@ -169,3 +171,11 @@ def lookup_by_key(spark: SparkSession, root: str) -> DataFrame:
 def product_engagement(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return engagement.product_engagement(i.raw("customer_activity"), i.core("products"), i.core("order_items"))
+
+
+def report_routines(spark: SparkSession, root: str) -> DataFrame:
+    """Register the report routines over stored tables, and call each with every argument the data holds."""
+    cores = Inputs(spark, root).cores()
+    stored = Store(spark, store_for(spark, root)).publish("report_tables", {t: cores[t] for t in routines.TABLES})
+    routines.register(spark, {t: stored.read(t) for t in routines.TABLES})
+    return spark.sql(routines.ALL_CALLS)
