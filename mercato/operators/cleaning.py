@@ -10,9 +10,8 @@ Every feed goes through the same three steps:
    wins (files by name, rows by position). This is a ``row_number() = 1``
    window, which Spark plans with a map-side group limit, so a key sent many
    times is cut down before the shuffle.
-3. ``check_constraints`` and ``quarantine``: counts per (table, id, rule), and
-   the rejected rows themselves. Both are aggregations or anti-joins on the key,
-   never per-key row lists.
+3. ``judge_feed`` and ``rejected_rows`` tell accepted from rejected rows in one pass;
+   ``check_constraints`` counts per (table, id, rule). No step builds per-key row lists.
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ from mercato.sources.feeds import POSITION
 
 RULES = "_rules"
 ELIGIBLE = "_eligible"
+ACCEPTED = "_accepted"
 
 
 def _trim(*names: str) -> Callable[[DataFrame], DataFrame]:
@@ -197,29 +197,27 @@ def clean_all(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {t: clean_feed(feeds[s.feed], s) for t, s in SPECS.items()}
 
 
-def quarantine(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Every rejected row of a feed, with the rules it breaks.
+def judge_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Every row of a feed, flagged, and whether it is accepted: eligible and first for its key.
 
-    Rejected rows are the ineligible ones plus eligible rows that lost to an
-    earlier row with the same key.
+    Rows that are not eligible are spread out, however many of them lack an id.
     """
+    group = F.when(F.col(ELIGIBLE), F.col(spec.key)).otherwise(F.xxhash64(POSITION))
+    order = Window.partitionBy(ELIGIBLE, group).orderBy(POSITION)
     flagged = flag_feed(raw, spec)
-    accepted = accepted_rows(raw, spec).select(spec.key, POSITION)
-    ineligible = flagged.where(~F.col(ELIGIBLE))
-    later_copies = (
-        flagged.where(F.col(ELIGIBLE))
-        .join(accepted, [spec.key, POSITION], "left_anti")
-        .withColumn(RULES, F.array_append(F.col(RULES), F.lit("duplicate_key")))
-    )
-    return (
-        ineligible.unionByName(later_copies)
-        .select(
-            F.lit(spec.table).alias("table_name"),
-            F.col(spec.key).alias("record_id"),
-            F.col(RULES).alias("rules"),
-            F.to_json(F.struct(*spec.columns)).alias("row_json"),
-            F.col(POSITION).alias("load_position"),
-        )
+    return flagged.withColumn("_rank", F.row_number().over(order)).withColumn(
+        ACCEPTED, F.col(ELIGIBLE) & (F.col("_rank") == 1)).drop("_rank")
+
+
+def rejected_rows(judged: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The rows of ``judge_feed`` that are not accepted, with the rules they break."""
+    rules = F.when(F.col(ELIGIBLE), F.array_append(RULES, F.lit("duplicate_key"))).otherwise(F.col(RULES))
+    return judged.where(~F.col(ACCEPTED)).select(
+        F.lit(spec.table).alias("table_name"),
+        F.col(spec.key).alias("record_id"),
+        rules.alias("rules"),
+        F.to_json(F.struct(*spec.columns)).alias("row_json"),
+        F.col(POSITION).alias("load_position"),
     )
 
 

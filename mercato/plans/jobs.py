@@ -56,11 +56,13 @@ def publish_core(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS
     and append one lineage record per core table."""
     inputs = Inputs(spark, root)
     store = _store(spark, root)
-    feeds = inputs.feeds()
-    tables = {t: cleaning.clean_feed(feeds[s.feed], s) for t, s in cleaning.SPECS.items()}
-    tables["quarantine"] = _union([cleaning.quarantine(feeds[s.feed], s)
-                                   for s in cleaning.SPECS.values()])
+    # Each feed is judged once; accepted and rejected rows are two parts of the result.
+    judged = {t: cleaning.judge_feed(inputs.raw(s.feed), s).persist() for t, s in cleaning.SPECS.items()}
+    tables = {t: judged[t].where(cleaning.ACCEPTED).select(*s.columns) for t, s in cleaning.SPECS.items()}
+    tables["quarantine"] = _union([cleaning.rejected_rows(judged[t], s) for t, s in cleaning.SPECS.items()])
     core = store.publish("core", tables)
+    for rows in judged.values():
+        rows.unpersist()
     written = {t: core.read(t) for t in cleaning.SPECS}
     store.append("lineage", f"core-{_run_key(as_of)}", governance.lineage_log(written, as_of))
     return store

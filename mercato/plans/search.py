@@ -92,17 +92,13 @@ def embedding_coverage(spark: SparkSession, root: str) -> DataFrame:
     return embedding.embedding_coverage(_texts(i), entities, i.raw("search_vectors"))
 
 
-def import_vectors(spark: SparkSession, root: str, texts: DataFrame | None = None) -> DataFrame:
+def import_vectors(spark: SparkSession, root: str, texts: DataFrame) -> DataFrame:
     """Load vector texts into the vector columns of the products, reviews and customers, by key.
 
-    ``texts`` has vector_id, entity, entity_id and vector_text; left out, it is the export of all stored
-    vectors. Texts that are no list of 32 finite numbers go to the list of failures and change nothing.
+    ``texts`` has vector_id, entity, entity_id and vector_text. Texts that are no list of 32 finite numbers go to the list of failures and change nothing.
     """
     i = Inputs(spark, root)
     store = Store(spark, store_for(spark, root))
-    if texts is None:
-        ids = i.raw("search_vectors").select("vector_id", "entity", "entity_id")
-        texts = ids.join(embedding.vector_text_export(i.raw("search_vectors")), "vector_id")
     parsed = texts.withColumn("embedding", parse_vector_text("vector_text", embedding.DIMS))
     store.publish("failed_vector_texts", {"texts": parsed.where("embedding IS NULL").drop("embedding")})
 

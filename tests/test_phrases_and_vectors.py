@@ -11,6 +11,7 @@ from mercato.config import store_for
 from mercato.functions.ratings import INTENT_RULES
 from mercato.functions.vectors import parse_vector_text
 from mercato.operators import search
+from mercato.operators.embedding import vector_text_export
 from mercato.plans import search as jobs
 from mercato.plans.inputs import Inputs
 from mercato.sources.store import Store
@@ -77,8 +78,10 @@ def test_only_lists_of_finite_numbers_are_vectors(spark):
 def test_importing_vectors_twice_changes_nothing_and_lists_failures(spark, data_dir):
     root = f"{data_dir}/odd"
     i = Inputs(spark, root)
-    first = rows_of(jobs.import_vectors(spark, root))
-    assert rows_of(jobs.import_vectors(spark, root)) == first
+    vectors = i.raw("search_vectors")
+    texts = vectors.select("vector_id", "entity", "entity_id").join(vector_text_export(vectors), "vector_id")
+    first = rows_of(jobs.import_vectors(spark, root, texts))
+    assert rows_of(jobs.import_vectors(spark, root, texts)) == first
     newest, failed = {}, set()
     for r in sorted(i.raw("search_vectors").collect(), key=lambda r: r.vector_id):
         if r.embedding is None or len(r.embedding) != 32:
