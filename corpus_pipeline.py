@@ -38,7 +38,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the passages that a document with a smaller id holds too; texts left empty go."""
     rest = passages.without_passages(docs, passages.repeated_passages(docs))
-    return rest.where(F.length(F.trim("text")) > 0).withColumn(
+    return rest.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
