@@ -46,7 +46,7 @@ def product_documents(products: DataFrame, categories: DataFrame, reviews: DataF
     """One catalog document per product; unknown categories read 'Uncategorized'."""
     rating = rating_means(reviews)
     return (
-        products.join(F.broadcast(categories), "category_id", "left")
+        products.join(categories, "category_id", "left")
         .join(rating, "product_id", "left")
         .select(
             F.col("product_id").alias("product_id_sql"),

@@ -103,7 +103,7 @@ def orders_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def product_catalog(products: DataFrame, categories: DataFrame, reviews: DataFrame) -> DataFrame:
     """Products of known categories with category name and current rating."""
     return (
-        products.join(F.broadcast(categories), "category_id")
+        products.join(categories, "category_id")
         .join(rating_per_product(reviews), "product_id", "left")
         .select("product_id", "product_name", "price", "category_name",
                 F.col("avg_rating").alias("current_rating"))
@@ -132,7 +132,7 @@ def sales_and_reviews_summary(products: DataFrame, categories: DataFrame, items:
         exact_mean(F.col("rating"), 4, 7).alias("current_rating"),
     )
     return (
-        products.join(F.broadcast(categories), "category_id")
+        products.join(categories, "category_id")
         .join(units, "product_id", "left")
         .join(review_stats, "product_id", "left")
         .select(
@@ -226,7 +226,7 @@ def customer_categories(orders: DataFrame, items: DataFrame, products: DataFrame
     order_products = items.select("order_id", "product_id").distinct()
     order_categories = (
         order_products.join(products.select("product_id", "category_id"), "product_id")
-        .join(F.broadcast(categories), "category_id")
+        .join(categories, "category_id")
         .select("order_id", "category_name").distinct()
     )
     return (
