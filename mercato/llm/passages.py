@@ -6,9 +6,8 @@ holds the node, as all of these have the same min-hash. Two passages that are al
 changes; windows as long as that stretch cannot miss it.
 
 Windows with equal min-hashes meet in numpy, part of the hash space by part, and tell which documents to compare.
-Of a frequent min-hash, a window is held against the smallest document and the next smaller ones among those that
-agree with it to the right, to the left, or on both sides, so work grows with the number of windows and
-not with their pairs. Pairs with enough in common around the windows are then verified on their texts: runs of
+Of a frequent min-hash, only windows that share a second run of shingles nearby are compared, so a common phrase
+does not bring all its documents together. Pairs with enough in common around the windows are then verified on their texts: runs of
 equal shingles are followed over changed words, and the passage as a whole must be long and alike enough.
 
 Every passage keeps its copy in the smallest document that has it. It begins and ends with a shingle
@@ -34,9 +33,10 @@ from mercato.llm.shingles import SIZE, mix, shingle_hashes, text_parts
 from mercato.workers import ship_with_tasks
 
 AROUND = 44              # shingles on each side that a window is compared by
-#: Frequent windows are compared with those that agree in so many shingles to the left and to the right.
-AGREE = ((0, 0), (0, 12), (12, 0), (8, 8), (0, 24), (24, 0), (20, 20))
-NEAREST = 8              # smaller documents tried for a window besides the smallest one
+RUN = 7                  # shingles in a row that windows of a large group must share besides their min-hash
+PLACES = 2 * AROUND + 2 - RUN
+FEW = 10                 # groups up to this size are compared completely
+ENTRIES_AT_ONCE = 1 << 22
 OFTEN = 32               # windows of a min-hash so frequent in one part of a table are compared there first
 WINDOWS_A_PART = 1 << 20
 GAP = 12                 # words that may differ between two common runs
@@ -96,52 +96,105 @@ def _in_common(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return seen.sum(1)
 
 
-def _classes(key, doc, word, context, rows, left, right):
-    """``rows`` with so many equal shingles around, by class, document and word, and where each one's class begins."""
-    wanted = np.concatenate([context[rows, :left], context[rows, AROUND:AROUND + right]], axis=1)
-    whole = (wanted != 0).all(1)
-    rows, wanted = rows[whole], wanted[whole]
-    group = key[rows]
-    for column in wanted.T:
-        group = mix(group + column.astype(np.uint64) + np.uint64(1))
-    order = np.lexsort((word[rows], doc[rows], group))
-    rows, group = rows[order], group[order]
-    opens = np.ones(len(rows), bool)
-    opens[1:] = group[1:] != group[:-1]
-    return rows, np.flatnonzero(opens)[np.cumsum(opens) - 1]
+def _first_alike(key, doc, word, packed):
+    """For each window the one of the smallest document among those with its min-hash and its surroundings."""
+    group = key
+    for column in np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64).T:
+        group = mix(group + column)
+    order = np.lexsort((word, doc, group))
+    first = np.empty(len(key), np.int64)
+    first[order] = order[_begins(group[order])]
+    return first
 
 
-def _compare(key, doc, word, context, enough):
-    """Pairs (document, smaller document) to be verified, and which windows others may still need or be needed by."""
-    found, open_ = [np.zeros((0, 2), np.int64)], np.zeros(len(key), bool)
+def _begins(ordered: np.ndarray) -> np.ndarray:
+    """For each place the one where its run of equal values begins."""
+    opens = np.ones(len(ordered), bool)
+    opens[1:] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(opens)[np.cumsum(opens) - 1]
 
-    def hold(rows, others):
+
+def _all_pairs(rows: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Every pair of ``rows`` of one small class; classes lie together and begin at ``begin``."""
+    pairs, place = [np.zeros((0, 2), np.int64)], np.arange(len(rows))
+    for back in range(1, FEW):
+        at = place[place - back >= begin]
+        pairs.append(np.column_stack([rows[at], rows[at - back]]))
+    return np.concatenate(pairs)
+
+
+def _runs_around(context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each ``RUN`` shingles in a row around windows, and which of them lie within the text."""
+    line = np.concatenate([context[:, AROUND - 1::-1], np.ones((len(context), 1), np.uint8), context[:, AROUND:]], axis=1)
+    numbers, inside = np.zeros((len(line), PLACES), np.uint32), np.ones((len(line), PLACES), bool)
+    for i in range(RUN):
+        part = line[:, i:i + PLACES]
+        numbers = numbers << np.uint32(4) | part
+        inside &= part != 0
+    return numbers, inside
+
+
+def _sharing_runs(group: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of windows of a group that share a run around them, and which runs of each window many others share.
+
+    Of a run that many share, only the pairs with the first window are given.
+    """
+    often = np.zeros((len(group), PLACES), bool)
+    pairs = [np.zeros((0, 2), np.int64)]
+    slices = len(group) * PLACES // ENTRIES_AT_ONCE + 1
+    for part in range(slices):
+        found = []
+        for start in range(0, len(group), 1 << 15):
+            numbers, inside = _runs_around(context[start:start + (1 << 15)])
+            row, place = np.nonzero(inside & (numbers % np.uint32(slices) == part))
+            found.append((row + start, place.astype(np.uint8), group[row + start] << np.uint64(4 * RUN) | numbers[row, place]))
+        row, place, value = (np.concatenate(c) for c in zip(*found))
+        order = np.argsort(value, kind="stable")
+        begin = _begins(value[order])
+        size = np.bincount(begin, minlength=len(begin))[begin]
+        row, place = row[order], place[order]
+        many = size > FEW
+        often[row[many], place[many]] = True
+        few = np.flatnonzero((size > 1) & ~many)
+        pairs.append(_distinct(np.concatenate([
+            np.column_stack([row[many], row[begin[many]]]), _all_pairs(row[few], np.searchsorted(few, begin[few]))])))
+    return _distinct(np.concatenate(pairs)), often
+
+
+def _compare(key, doc, context, enough, stretch, needed):
+    """Pairs (document, smaller document) to be verified, of windows ordered by min-hash and document.
+
+    Small groups are compared completely. In large ones, windows meet if they also share a run around them that few
+    have. Windows all of whose passage is made of runs that many have are held against one group leader after another,
+    until one is alike.
+    """
+    found = [np.zeros((0, 2), np.int64)]
+
+    def alike(rows, others):
+        likely = np.zeros(len(rows), bool)
         for start in range(0, len(rows), 1 << 15):
-            a, b = rows[start:start + (1 << 15)], others[start:start + (1 << 15)]
-            a, b = a[doc[a] != doc[b]], b[doc[a] != doc[b]]
-            likely = ((context[a] == context[b]) & (context[a] != 0)).sum(1) >= enough
-            likely[~likely] = _in_common(context[a[~likely]], context[b[~likely]]) >= enough
-            found.append(_distinct(np.column_stack([doc[a], doc[b]])[likely]))
-
-    rows = np.arange(len(key))
-    for left, right in AGREE:
-        rows_, begin = _classes(key, doc, word, context, rows, left, right)
-        if not len(rows_):
-            continue
-        leader = rows_[begin]
-        hold(rows_, leader)
-        # A window whose surroundings equal the first one's needs no other partner.
-        unsure = (doc[rows_] != doc[leader]) & (context[rows_] != context[leader]).any(1)
-        open_[leader] = True
-        open_[rows_[unsure]] = True
-        place = np.arange(len(rows_))
-        for back in range(1, NEAREST + 1):
-            at = place[unsure & (place - back > begin)]
-            hold(rows_[at], rows_[at - back])
-        if (left, right) == AGREE[0]:
-            # Smaller classes have been compared completely.
-            rows = np.sort(rows_[np.bincount(begin, minlength=len(begin))[begin] > NEAREST + 2])
-    return _distinct(np.concatenate(found)), open_
+            one, two = context[rows[start:start + (1 << 15)]], context[others[start:start + (1 << 15)]]
+            same = ((one == two) & (one != 0)).sum(1) >= enough
+            same[~same] = _in_common(one[~same], two[~same]) >= enough
+            likely[start:start + (1 << 15)] = same
+        found.append(_distinct(np.column_stack([doc[rows], doc[others]])[likely & (doc[rows] != doc[others])]))
+        return likely
+
+    begin = _begins(key)
+    large = (np.bincount(begin, minlength=len(begin)) > FEW)[begin]
+    few = np.flatnonzero(~large)
+    alike(*_all_pairs(few, np.searchsorted(few, begin[few])).T)
+    rows = np.flatnonzero(large)
+    if len(rows):
+        pairs, often = _sharing_runs(begin[rows].astype(np.uint64), context[rows])
+        pairs = rows[pairs]
+        alike(*pairs[doc[pairs[:, 0]] != doc[pairs[:, 1]]].T)
+        total = np.cumsum(np.pad(often, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
+        rows = rows[(total[:, stretch:] - total[:, :-stretch]).max(1) >= needed]
+    while len(rows):
+        leader = rows[_begins(key[rows])]
+        rows = rows[~alike(rows, leader) & (rows != leader)]
+    return _distinct(np.concatenate(found))
 
 
 def _distinct(pairs: np.ndarray) -> np.ndarray:
@@ -161,12 +214,17 @@ def _scatter(bits: int, width: int, enough: float):
             text = np.searchsorted(edges, at, "right") - 1
             key, doc, word = shingles[at], ids[text], at - edges[text]
             context = _context(shingles, edges, at, text)
+            packed = context[:, ::2] << 4 | context[:, 1::2]
             _, place, counts = np.unique(key, return_inverse=True, return_counts=True)
             often = np.flatnonzero(counts[place] >= OFTEN)
             out = []
             keep = np.ones(len(key), bool)
             if len(often):
-                found, keep[often] = _compare(key[often], doc[often], word[often], context[often], enough)
+                # A window whose surroundings equal those of a smaller document needs no other partner.
+                first = often[_first_alike(key[often], doc[often], word[often], packed[often])]
+                keep[often] = first == often
+                again = often[(doc[first] != doc[often]) & ((context[often] != 0).sum(1) >= enough)]
+                found = _distinct(np.column_stack([doc[again], doc[first[np.searchsorted(often, again)]]]))
                 out.append((-1 - int(ids[0] & 0xFFFF), found[:, 0].tobytes(), found[:, 1].tobytes(), b"", b""))
             high = (key >> np.uint64(64 - bits)).astype(np.int32)
             order = np.argsort(high.astype(np.uint16) if bits <= 16 else high, kind="stable")
@@ -176,7 +234,7 @@ def _scatter(bits: int, width: int, enough: float):
             for a, b in zip(cuts, np.append(cuts[1:], len(order))):
                 rows = order[a:b]
                 out.append((int(high[a]), key[rows].tobytes(), doc[rows].tobytes(),
-                            word[rows].astype(np.int32).tobytes(), (context[rows, ::2] << 4 | context[rows, 1::2]).tobytes()))
+                            word[rows].astype(np.int32).tobytes(), packed[rows].tobytes()))
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(zip(*out))],
@@ -184,21 +242,26 @@ def _scatter(bits: int, width: int, enough: float):
     return run
 
 
-def _meet(enough: float):
+def _meet(enough: float, stretch: int, needed: int):
     def run(table: pa.Table) -> pa.Table:
         def joined(column, dtype):
             return np.frombuffer(b"".join(table[column].to_pylist()), dtype)
 
         if table["part"][0].as_py() < 0:
             return pa.table({"doc": joined("a", np.int64), "other": joined("b", np.int64)})
-        key = joined("a", np.uint64)
-        order = np.argsort(key, kind="stable")
+        key, doc, word = joined("a", np.uint64), joined("b", np.int64), joined("c", np.int32)
+        order = np.lexsort((word, doc, key))
         again = np.zeros(len(key) + 1, bool)
         again[1:-1] = key[order][1:] == key[order][:-1]
         rows = order[again[1:] | again[:-1]]
-        packed = joined("d", np.uint8).reshape(-1, AROUND)[rows]
+        key, doc, packed = key[rows], doc[rows], joined("d", np.uint8).reshape(-1, AROUND)[rows]
+        first = _first_alike(key, doc, word[rows], packed)
+        whole = ((packed >> 4 != 0).sum(1) + (packed & 15 != 0).sum(1) >= enough) & (doc[first] != doc)
+        same = np.column_stack([doc, doc[first]])[whole]
+        rows = np.flatnonzero(first == np.arange(len(first)))
+        packed = packed[rows]
         context = np.stack([packed >> 4, packed & 15], axis=2).reshape(-1, 2 * AROUND)
-        found, _ = _compare(key[rows], joined("b", np.int64)[rows], joined("c", np.int32)[rows].astype(np.int64), context, enough)
+        found = _distinct(np.concatenate([same, _compare(key[rows], doc[rows], context, enough, stretch, needed)]))
         return pa.table({"doc": found[:, 0], "other": found[:, 1]})
     return run
 
@@ -363,13 +426,18 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     width = unchanged_run(min_words - SIZE + 1, share)
     # Three quarters of what the shortest passages have in common; the rest may lie in very short runs.
     enough = 0.75 * 2 * (min_words - SIZE + 1) * share / (1 + share)
+    # A changed word costs a passage ``SIZE`` shingles, and the runs that hold them.
+    least = min_words - SIZE + 1
+    changes = int(least * (1 - share) / (1 + share)) // SIZE
+    stretch = min(max(1, least - RUN + 1), PLACES)
+    needed = max(1, stretch - changes * (SIZE + RUN - 1))
     # About two windows for each ``width`` words of six bytes.
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(6, (size * 2 // (6 * width * WINDOWS_A_PART)).bit_length())
     # Written first: if there are few pairs, they are sent to the texts, and only texts that are compared move.
     pairs = written(
         source.mapInArrow(_scatter(bits, width, enough), "part int, a binary, b binary, c binary, d binary")
-        .groupBy("part").applyInArrow(_meet(enough), "doc bigint, other bigint").distinct(), "pairs")
+        .groupBy("part").applyInArrow(_meet(enough, stretch, needed), "doc bigint, other bigint").distinct(), "pairs")
     one, two = (source.select(F.col("key").alias(k), F.col("text").alias(t)) for k, t in (("doc", "one"), ("other", "two")))
     two = two.join(pairs.select("other").distinct(), "other", "left_semi")
     columns = "doc bigint, first_word bigint, n_words bigint, kept_in bigint"

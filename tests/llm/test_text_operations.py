@@ -144,6 +144,16 @@ def test_passages_are_found_whichever_word_is_changed(spark):
     assert all(r.first_word >= 40 and 50 <= r.n_words <= 56 for r in found)
 
 
+def test_passages_of_common_phrases_are_found(spark):
+    """Each pair of documents differs in one word; both halves of its passage stand in forty documents."""
+    rng = random.Random(5)
+    left, right = ([sentence(rng, 27) for _ in range(20)] for _ in range(2))
+    rows = [sentence(rng, 30) + a + sentence(rng, 1) + b + sentence(rng, 30) for a in left for b in right for _ in range(2)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id bigint, text string")
+    found = {(r.doc_id, r.kept_in) for r in passages.repeated_passages(table).collect()}
+    assert found == {(i + 1, i) for i in range(0, len(rows), 2)}
+
+
 def test_quality_measures_match_a_plain_count(docs, texts):
     got = {r.doc_id: r for r in quality_rules.apply_rules(docs).collect()}
     for i, t in texts:
@@ -238,7 +248,7 @@ def test_workers_need_no_copy_of_the_package():
     from mercato.llm import infilling, near_search, whitening
     from mercato.workers import ship_with_tasks
     ship_with_tasks()
-    tasks = [passages._scatter(6, 16, 40.0), passages._meet(40.0), passages._verify(50, 0.75), ngram_join._describe, ngram_join._scatter(6),
+    tasks = [passages._scatter(6, 16, 40.0), passages._meet(40.0, 40, 29), passages._verify(50, 0.75), ngram_join._describe, ngram_join._scatter(6),
              infilling._write_out(True), near_search._encode, whitening._add_up]
     script = "import pickle, sys; sys.modules['mercato'] = None; [pickle.loads(x) for x in pickle.load(sys.stdin.buffer)]"
     sent = pickle.dumps([cloudpickle.dumps(t) for t in tasks])
