@@ -11,6 +11,7 @@ from mercato.llm import (
     infilling, language_id, mixing, near_search, ngram_join, packing, passages, quality_rules, sharding, top_search,
     url_reputation, whitening,
 )
+from mercato.llm.shared import written
 from mercato.llm.url_reputation import UrlRule
 
 SEQUENCE_TOKENS = 1024
@@ -22,8 +23,6 @@ URL_RULES = (
     UrlRule("block", "example.com/de/"),
     UrlRule("allow", "org/fr/"),
 )
-#: Words in an address that mark a page as unwanted.
-UNWANTED_TERMS = "casino|pills|bets|adult|spam|ads-|porn|viagra|payday|lottery"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -75,7 +74,7 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
         F.crc32(body.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"))
     placed = sharding.place(sized, "doc_id", sharding.even_tree(16))
-    placed = sharding.place(placed, "doc_id", sharding.even_tree(17), "grown_shard")
+    placed = sharding.place(placed, "doc_id", sharding.with_new_shard(sharding.even_tree(16), 16), "grown_shard")
     return sharding.number_slots(placed, "doc_id").select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
@@ -104,10 +103,15 @@ def find_top_vectors(spark: SparkSession, root: str) -> DataFrame:
 def filter_urls(spark: SparkSession, root: str) -> DataFrame:
     """Verdict on every page's url: a fixed rule's, else its host's reputation.
 
-    No page comes with a label, so a page counts as bad when its address holds an unwanted term.
+    A page counts as bad when the text it shows breaks the quality rules; one without html has no label.
     """
-    return url_reputation.judge_urls(
-        table(spark, root, "pages"), URL_RULES, F.lower("url").rlike(UNWANTED_TERMS))
+    rows = table(spark, root, "pages").select(
+        F.struct("page_id", "url", F.col("html").isNotNull().alias("labelled")).alias("page"),
+        url_reputation.visible_text(F.col("html")).alias("text"))
+    labelled = quality_rules.apply_rules(rows, key="page").select(
+        "page.page_id", "page.url", F.when(F.col("page.labelled"), ~F.col("kept")).alias("bad"))
+    # Written, as a filter on the label would be pushed into the measures and repeat their work.
+    return url_reputation.judge_urls(written(labelled, "page-labels"), URL_RULES, F.col("bad"))
 
 
 def infill_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Sharding by a hierarchical weighted hash tree.
 
-Shards hang in a tree of regions and racks. Every shard draws a number for a row's key, an
-exponential variable whose rate is the shard's weight; a rack's draw is the least of its shards'
-and a region's the least of its racks', which makes each again exponential with the summed weight
-as its rate. A row descends from the region with the least draw to its rack and shard. Changing a
-weight only changes the draws on the path above that shard, so rows move into or out of that
-subtree and nowhere else; a new shard takes rows only into itself.
+Shards hang in a tree of regions and racks. A row starts at the root: every region draws a number for the
+row's key, an exponential variable whose rate is the summed weight of the region's shards, and the least draw
+wins. The racks of that region alone draw next, then the shards of that rack. So a row hashes once for each child on
+its path and not for every shard. Changing a weight moves rows into or out of the subtrees that hold the shard; within
+all others every row keeps its place. A new shard added as a region of its own takes rows only into itself.
 
 Only built-in functions are used. Defined results for odd rows: a null key is a key like any
 other, rows with equal keys share a shard, an empty table stays empty; all input columns but
@@ -32,45 +31,43 @@ def even_tree(shards: int, per_rack: int = 4, racks_per_region: int = 2) -> Tree
     return tree
 
 
-def _draw(key: Column, shard: int, weight: float) -> Column:
-    # 52 bits of the hash as a number strictly between 0 and 1.
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(shard), key), 12).cast("double")
-    return -F.log((bits + 0.5) / float(1 << 52)) / F.lit(float(weight))
+def with_new_shard(tree: Tree, shard: int, weight: float = 1.0) -> Tree:
+    """``tree`` with one more shard, in a region of its own so that no other rows move."""
+    return {**tree, f"region of {shard}": {f"rack of {shard}": {shard: weight}}}
 
 
-def _least(draws: list[Column]) -> Column:
-    return F.least(*draws) if len(draws) > 1 else draws[0]
+def _winner(key: Column, path: str, weights: Mapping[object, float]) -> Column:
+    """The place among ``weights`` of the child with the least draw."""
+    draws = []
+    for at, (child, weight) in enumerate(weights.items()):
+        # 52 bits of the hash as a number strictly between 0 and 1.
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{path}/{child}"), key), 12).cast("double")
+        draws.append(F.struct((-F.log((bits + 0.5) / float(1 << 52)) / F.lit(float(weight))).alias("draw"), F.lit(at).alias("at")))
+    return F.least(*draws)["at"] if len(draws) > 1 else F.lit(0)
 
 
-def _pick(children: list[tuple[Column, Column]], best: Column) -> Column:
-    """The result of the first child whose draw is the least."""
-    choice = children[-1][1]
-    for draw, result in reversed(children[:-1]):
-        choice = F.when(draw == best, result).otherwise(choice)
-    return choice
+def _descend(chosen: Column, branches: list[Column]) -> Column:
+    """The branch that was chosen; the others are not evaluated."""
+    result = branches[-1]
+    for at in reversed(range(len(branches) - 1)):
+        result = F.when(chosen == at, branches[at]).otherwise(result)
+    return result
 
 
 def place(rows: DataFrame, key: str, tree: Tree, name: str = "shard") -> DataFrame:
     """``rows`` with the shard of each row's key as int column ``name``. Weights must be positive."""
-    draws: dict[str, Column] = {}
-    racks: dict[str, Column] = {}
-    regions: dict[str, Column] = {}
-    descend: list[tuple[Column, Column]] = []
-    for r, (region, shelf) in enumerate(tree.items()):
-        inner = []
-        for k, (rack, shards) in enumerate(shelf.items()):
-            for shard, weight in shards.items():
-                draws[f"_d{shard}"] = _draw(F.col(key), shard, weight)
-            leaves = [(F.col(f"_d{shard}"), F.lit(shard)) for shard in shards]
-            racks[f"_k{r}_{k}"] = _least([d for d, _ in leaves])
-            inner.append((F.col(f"_k{r}_{k}"), _pick(leaves, F.col(f"_k{r}_{k}"))))
-        regions[f"_r{r}"] = _least([d for d, _ in inner])
-        descend.append((F.col(f"_r{r}"), _pick(inner, F.col(f"_r{r}"))))
+    regions = {region: sum(sum(shards.values()) for shards in racks.values()) for region, racks in tree.items()}
+    rack = [_winner(F.col("_key"), region, {r: sum(shards.values()) for r, shards in racks.items()}) for region, racks in tree.items()]
+    shard = [
+        _descend(F.col("_rack"), [
+            F.get(F.array(*map(F.lit, shards)), _winner(F.col("_key"), f"{region}/{r}", shards)) for r, shards in racks.items()])
+        for region, racks in tree.items()]
     kept = [c for c in rows.columns if c != name]
     return (
-        rows.select(*kept).withColumns(draws).withColumns(racks).withColumns(regions)
-        .withColumn("_top", _least([d for d, _ in descend]))
-        .select(*kept, _pick(descend, F.col("_top")).cast("int").alias(name))
+        rows.select(F.struct(*kept).alias("_row"), F.col(key).alias("_key"))
+        .withColumn("_region", _winner(F.col("_key"), "", regions))
+        .withColumn("_rack", _descend(F.col("_region"), rack))
+        .select("_row.*", _descend(F.col("_region"), shard).cast("int").alias(name))
     )
 
 

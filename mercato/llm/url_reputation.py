@@ -48,6 +48,16 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def visible_text(html: Column) -> Column:
+    """What a page shows of its own: no scripts, styles, menus, comments or tags; blocks stand on lines of their own."""
+    rest = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style|nav|head)\b.*?</\1\s*>", " ")
+    rest = F.regexp_replace(rest, r"(?i)</?(?:p|div|li|br|tr|h[1-6]|article|section)\b[^>]*>", "\n")
+    rest = F.regexp_replace(rest, r"</?[A-Za-z][^>]*>", "")
+    for entity, sign in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")):
+        rest = F.replace(rest, F.lit(entity), F.lit(sign))
+    return rest
+
+
 def matching_rule(rules: tuple[UrlRule, ...], host: Column, path: Column) -> Column:
     """The longest rule that fits, as a struct of action and name; null where none does."""
     found = F.lit(None).cast("struct<action:string,name:string>")

@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from mercato.llm import chat_format, top_search, url_reputation
+from mercato.llm import chat_format, jobs, top_search, url_reputation
 from mercato.llm.url_reputation import UrlRule
 
 RULES = (UrlRule("block", "net/"), UrlRule("allow", "good.net/en/"))
@@ -26,6 +26,21 @@ def test_rules_win_over_reputation_and_one_bad_page_does_not_condemn(spark):
     assert url_reputation.judge_urls(pages.where("page_id < 0"), RULES, F.lit(True)).count() == 0
 
 
+def test_pages_are_labelled_by_the_text_they_show(spark, tmp_path):
+    """Made-up pages: a host of repeated junk is blocked, whatever its scripts and menus say."""
+    good = "The report of the year is about " + " ".join(f"subject{i} and the place{i}" for i in range(20))
+    page = "<html><head><title>t</title></head><script>if (a < b) { the }</script><nav>%s</nav><p>%s</p><!-- %s --></html>"
+    rows = [(i, f"http://junk.com/{i}", page % (good, "buy now " * 30, good)) for i in range(30)]
+    rows += [(i, f"http://alphabets.com/{i}", page % ("buy " * 50, good, "x " * 50)) for i in range(30, 60)]
+    rows += [(60, "http://bare.com/", None), (61, None, page), (62, "http://junk.com/x", "")]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: r for r in jobs.filter_urls(spark, str(tmp_path)).collect()}
+    assert len(got) == len(rows) and {got[i].verdict for i in [*range(30), 62]} == {"block"}
+    assert {got[i].verdict for i in range(30, 61)} == {"allow"} and got[60].bad_share is None
+    text = spark.createDataFrame([(page % ("menu", "a &lt;b&gt; &amp;amp; c", "note"),)], "html string")
+    assert text.select(url_reputation.visible_text(F.col("html"))).first()[0].split() == ["a", "<b>", "&amp;", "c"]
+
+
 def test_sites_under_a_suffix_of_two_labels_have_their_own_reputation(spark):
     hosts = [(f"{name}.{site}.co.uk", site == "bad") for site in ("bad", "fine") for name in "abcdefgh" for _ in range(20)]
     hosts += [("new.bad.co.uk", True), ("new.fine.co.uk", True)]

@@ -258,7 +258,7 @@ def test_workers_need_no_copy_of_the_package():
 
 def test_new_shard_takes_rows_only_into_itself(docs):
     rows = sharding.place(docs, "doc_id", sharding.even_tree(5))
-    grown = sharding.place(rows.withColumn("was", F.col("shard")), "doc_id", sharding.even_tree(6))
+    grown = sharding.place(rows.withColumn("was", F.col("shard")), "doc_id", sharding.with_new_shard(sharding.even_tree(5), 5))
     assert grown.where("shard <> was AND shard <> 5").count() == 0 and grown.where("shard = 5").count() > 0
     slots: dict[int, list[int]] = {}
     for r in sharding.number_slots(rows, "doc_id").collect():
@@ -266,6 +266,21 @@ def test_new_shard_takes_rows_only_into_itself(docs):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_weights_move_rows_only_in_the_subtrees_that_hold_them(spark):
+    def placed(weights):
+        tree = {"a": {"x": {0: 1.0, 1: 1.0}, "y": {2: 2.0}}, "b": {"x": dict(zip((3, 4), weights)), "y": {5: 1.0, 6: 1.0}}}
+        return [r.shard for r in sharding.place(spark.range(20000), "id", tree).orderBy("id").collect()]
+
+    before, shifted, heavier = placed((1.0, 1.0)), placed((0.5, 1.5)), placed((1.0, 3.0))
+    shares = [before.count(shard) / 20000 for shard in range(7)]
+    assert all(abs(share - w / 8) < 0.015 for share, w in zip(shares, (1, 1, 2, 1, 1, 1, 1)))
+    # The rack weighs the same as before, so only its own rows are dealt anew.
+    assert {(a, b) for a, b in zip(before, shifted) if a != b} == {(3, 4)}
+    # Rows come into the heavier region, and inside it into the heavier rack; all others stay.
+    moved = {(a, b) for a, b in zip(before, heavier) if a != b}
+    assert moved and all(b in (3, 4) or a < 3 <= b for a, b in moved)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("doc_id = -1")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
