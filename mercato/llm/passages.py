@@ -434,15 +434,28 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # About two windows for each ``width`` words of six bytes.
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(6, (size * 2 // (6 * width * WINDOWS_A_PART)).bit_length())
-    # Written first: if there are few pairs, they are sent to the texts, and only texts that are compared move.
-    pairs = written(
+    pairs = (
         source.mapInArrow(_scatter(bits, width, enough), "part int, a binary, b binary, c binary, d binary")
-        .groupBy("part").applyInArrow(_meet(enough, stretch, needed), "doc bigint, other bigint").distinct(), "pairs")
-    one, two = (source.select(F.col("key").alias(k), F.col("text").alias(t)) for k, t in (("doc", "one"), ("other", "two")))
-    two = two.join(pairs.select("other").distinct(), "other", "left_semi")
+        .groupBy("part").applyInArrow(_meet(enough, stretch, needed), "doc bigint, other bigint").distinct())
+    # The shorter text of a pair travels to the longer one, so a very long text moves once and not to each partner.
+    sizes = source.groupBy("key").agg(F.max(F.octet_length("text")).alias("size"))
+    for side in ("doc", "other"):
+        pairs = pairs.join(sizes.select(F.col("key").alias(side), F.col("size").alias(f"{side}_size")), side)
+    shorter = F.col("doc_size") < F.col("other_size")
+    # Written first: if there are few pairs, they are sent to the texts, and only texts that are compared move.
+    pairs = written(pairs.select(
+        F.when(shorter, F.col("doc")).otherwise(F.col("other")).alias("short"),
+        F.when(shorter, F.col("other")).otherwise(F.col("doc")).alias("long")), "pairs")
+    short, long = (source.select(F.col("key").alias(k), F.col("text").alias(f"{k}_text")) for k in ("short", "long"))
+    long = long.join(pairs.select("long").distinct(), "long", "left_semi")
+    # Passages are kept in the document with the smaller key.
+    swapped = F.col("short") > F.col("long")
     columns = "doc bigint, first_word bigint, n_words bigint, kept_in bigint"
     return (
-        pairs.join(one, "doc").join(two, "other").select("doc", "other", "one", "two")
+        pairs.join(short, "short").join(long, "long").select(
+            F.greatest("short", "long").alias("doc"), F.least("short", "long").alias("other"),
+            F.when(swapped, F.col("short_text")).otherwise(F.col("long_text")).alias("one"),
+            F.when(swapped, F.col("long_text")).otherwise(F.col("short_text")).alias("two"))
         .mapInArrow(_verify(min_words, share), columns)
         .groupBy("doc").agg(F.collect_list(F.struct("first_word", "n_words", "kept_in")).alias("found"))
         .mapInArrow(_widest, columns).withColumnRenamed("doc", key)
