@@ -248,7 +248,7 @@ def test_workers_need_no_copy_of_the_package():
     from mercato.llm import infilling, near_search, whitening
     from mercato.workers import ship_with_tasks
     ship_with_tasks()
-    tasks = [passages._scatter(6, 16, 40.0), passages._meet(40.0, 40, 29), passages._verify(50, 0.75), ngram_join._describe, ngram_join._scatter(6),
+    tasks = [passages._scatter(6, 16, 40.0), passages._meet(40.0, 40, 29), passages._verify(50, 0.75), passages._shrink, ngram_join._describe, ngram_join._scatter(6),
              infilling._write_out(True), near_search._encode, whitening._add_up]
     script = "import pickle, sys; sys.modules['mercato'] = None; [pickle.loads(x) for x in pickle.load(sys.stdin.buffer)]"
     sent = pickle.dumps([cloudpickle.dumps(t) for t in tasks])
