@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from mercato.functions.ratings import rating_intent
 from mercato.functions.text import blank_to_null, trim_text
-from mercato.functions.vectors import to_double_array
 from mercato.operators import search
 
 #: Words share a count with others of the same hash; so the counts have a fixed size, however large the corpus.
@@ -82,11 +81,11 @@ def nearest_texts(phrases: DataFrame, embedded: DataFrame, ratings: DataFrame, k
     must have a rating, in ``ratings`` (entity_id, rating), that the phrase's words allow.
     """
     bits = F.aggregate(rating_intent("search_text"), F.lit(0), lambda total, r: total + F.pow(F.lit(2), r).cast("int"))
-    queries = phrases.select("query_id", to_double_array("embedding").alias("vec"),
+    queries = phrases.select("query_id", F.col("embedding").alias("vec"),
                              F.coalesce(bits, F.lit(search.ANY_TAG)).alias("allowed"))
     found = None
     for entity in ("product", "review", "customer"):
-        points = embedded.where(F.col("entity") == entity).select(F.col("entity_id").alias("id"), to_double_array("embedding").alias("vec"))
+        points = embedded.where(F.col("entity") == entity).select(F.col("entity_id").alias("id"), F.col("embedding").alias("vec"))
         if entity == "review":
             points = points.join(ratings.select(F.col("entity_id").alias("id"), F.coalesce("rating", F.lit(0)).alias("tag")), "id")
         else:
