@@ -1,6 +1,7 @@
 """Loading feed files into the core tables as they arrive, each file once.
 
-A feed's files lie in folders ``<feed>/file=<number>``; a folder without rows is an empty file. Streams, one for
+A feed's files lie in folders ``<feed>/file=<number>``; a folder without rows is an empty file. A long file may lie
+in pieces, folders in its own that are ordered by name. Streams, one for
 each feed, stage what is new. Then all staged files that are next in number take effect together: their rows
 are cleaned, and those whose id no earlier row had are added. Only the buckets of the core tables that the new ids
 fall into are read, so earlier files are never loaded again. A file that comes before its turn waits.
@@ -46,7 +47,9 @@ def _stage(spark: SparkSession, source: str, feed: str, state: str, max_files_pe
 
     run_available(stream, handle, f"{state}/checkpoints/{feed}")
     rows = read_batches(spark, f"{state}/staged/{feed}", T.StructType([*FEED_SCHEMAS[feed].fields, T.StructField(POSITION, _POSITION)]))
-    return rows.withColumn("file_number", F.regexp_extract(F.col(POSITION)["file"], r"/file=(\d+)/", 1).cast("int"))
+    path = F.col(POSITION)["file"]
+    return rows.withColumns({"file_number": F.regexp_extract(path, r"/file=(\d+)/", 1).cast("int"),
+                             "piece": F.regexp_extract(path, r"/file=\d+/(.*/)?[^/]*$", 1)})
 
 
 def _add(held: DataFrame, rows: DataFrame) -> DataFrame:
@@ -71,11 +74,12 @@ def load(spark: SparkSession, source: str, state: str, store: Store, max_files_p
             last += 1
         if first == last:
             continue
-        # A file offered twice was staged twice; its first copy counts.
+        # A file offered twice was staged twice; the first copy of each piece counts.
         new = staged.where(F.col("file_number").between(first, last - 1))
-        copies = new.groupBy("file_number").agg(F.min("batch").alias("batch"))
-        place = F.struct(F.lpad(F.col("file_number").cast("string"), 10, "0").alias("file"), F.col(POSITION)["row"].alias("row"))
-        new = new.join(copies, ["file_number", "batch"], "left_semi").withColumn(POSITION, place)
+        copies = new.groupBy("file_number", "piece").agg(F.min("batch").alias("batch"))
+        file = F.concat(F.lpad(F.col("file_number").cast("string"), 10, "0"), F.lit("/"), "piece")
+        place = F.struct(file.alias("file"), F.col(POSITION)["row"].alias("row"))
+        new = new.join(copies, ["file_number", "piece", "batch"], "left_semi").withColumn(POSITION, place)
         judged = judge_feed(new, spec)
         held = targets.held(table, judged.where(ACCEPTED), spec.key).select(F.col(spec.key), F.lit(True).alias("_held"))
         judged = judged.join(held, spec.key, "left").withColumn(
@@ -84,7 +88,7 @@ def load(spark: SparkSession, source: str, state: str, store: Store, max_files_p
         # Named for where it starts: a run after a failure starts there too, and replaces it.
         store.append("feed_quarantine", f"{table}-{first}", rejected_rows(judged, spec))
         updates[table] = Change(judged.where(ACCEPTED), spec.key, _add)
-        number = F.col(POSITION)["file"].cast("int").alias("file_number")
+        number = F.substring_index(F.col(POSITION)["file"], "/", 1).cast("int").alias("file_number")
         counts.append(spark.range(first, last).select(F.col("id").cast("int").alias("file_number")).join(
             judged.groupBy(number).agg(F.count("*").alias("staged"), F.count_if(ACCEPTED).alias("accepted")), "file_number", "left"
         ).select(F.lit(table).alias("table_name"), "file_number", F.coalesce("staged", F.lit(0)).alias("staged_rows"),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.operators.cleaning import SPECS
 from mercato.plans import jobs
 from mercato.plans.inputs import Inputs
 from mercato.schemas import FEED_SCHEMAS
+from mercato.sources import keyed
 from mercato.sources.feeds import POSITION
 from mercato.sources.store import Store
 from mercato.streaming import feed_files
@@ -48,3 +50,30 @@ def test_files_loaded_in_any_order_and_twice_equal_one_load(spark, data_dir, tmp
         assert sum(r.staged_rows for r in mine) == totals[table].staged_rows and mine[4].staged_rows == 0
         assert sum(r.accepted_rows for r in mine) == totals[table].accepted_rows
         assert sum(r.rejected_rows for r in mine) == quarantined.get(table, 0) == totals[table].rejected_rows
+
+
+def test_tables_that_grow_get_more_buckets(spark, tmp_path, monkeypatch):
+    """No bucket, which one task writes, holds much more than its share of a table that began empty."""
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 100)
+    tables = keyed.KeyedTables(Store(spark, f"{tmp_path}/store"), "grown", {"numbers": "id"})
+    tables.replace({"numbers": spark.range(0)})
+    for start in (0, 1000):
+        tables.update({"numbers": keyed.Change(spark.range(start, start + 1000), "id", DataFrame.unionByName)})
+    held = tables.read("numbers")
+    assert sorted(r.id for r in held.collect()) == list(range(2000))
+    assert max(r["count"] for r in held.groupBy("_metadata.file_path").count().collect()) < 200
+
+
+def test_pieces_of_a_file_that_arrive_apart_are_all_loaded(spark, data_dir, tmp_path):
+    """Each file lies in two pieces, and every micro-batch reads one of them."""
+    i = Inputs(spark, f"{data_dir}/odd")
+    for spec in SPECS.values():
+        rows = i.raw(spec.feed)
+        half = -(-rows.count() // 2)
+        for piece in range(2):
+            rows.where(F.floor(F.col(POSITION)["row"] / half) == piece).select(*FEED_SCHEMAS[spec.feed].fieldNames()) \
+                .coalesce(1).write.parquet(f"{tmp_path}/files/{spec.feed}/file=1/piece={piece}")
+    store = Store(spark, f"{tmp_path}/store")
+    feed_files.load(spark, f"{tmp_path}/files", f"{tmp_path}/state", store, max_files_per_trigger=1)
+    for table in SPECS:
+        assert rows_of(feed_files.tables(store).read(table)) == rows_of(i.core(table))
