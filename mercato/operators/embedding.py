@@ -43,12 +43,12 @@ def product_embedding_text(products: DataFrame, categories: DataFrame) -> DataFr
     )
 
 
-def review_embedding_text(reviews: DataFrame) -> DataFrame:
+def review_embedding_text(reviews: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     has_text = F.col("review_text").isNotNull() & (F.col("review_text") != "")
     return reviews.where(has_text).select("review_id", F.concat(
         F.lit("Review Text: "), "review_text", F.lit(" Rating: "),
         F.coalesce(F.col("rating"), F.lit(0)).cast("string"), F.lit("/5"),
-    ).alias("embed_text"))
+    ).alias("embed_text"), *keep)
 
 
 def customer_profile_text(customers: DataFrame, categories_per_customer: DataFrame) -> DataFrame:
@@ -62,13 +62,16 @@ def customer_profile_text(customers: DataFrame, categories_per_customer: DataFra
 
 
 def entity_texts(product_text: DataFrame, review_text: DataFrame, customer_text: DataFrame) -> DataFrame:
-    """(entity, entity_id, embed_text) for the three kinds of entity."""
+    """(entity, entity_id, embed_text) for the three kinds of entity; reviews may bring their rating."""
+    rating = [c for c in review_text.columns if c == "rating"]
     return (
         product_text.select(F.lit("product").alias("entity"), F.col("product_id").alias("entity_id"), "embed_text")
         .unionByName(review_text.select(F.lit("review").alias("entity"),
-                                        F.col("review_id").alias("entity_id"), "embed_text"))
+                                        F.col("review_id").alias("entity_id"), "embed_text", *rating),
+                     allowMissingColumns=True)
         .unionByName(customer_text.select(F.lit("customer").alias("entity"),
-                                          F.col("customer_id").alias("entity_id"), "embed_text"))
+                                          F.col("customer_id").alias("entity_id"), "embed_text"),
+                     allowMissingColumns=True)
     )
 
 
@@ -115,8 +118,11 @@ EMBED_SCHEMA = T.StructType([
 ])
 
 
-def embed(texts: DataFrame, encoder=None, mode: str = "document") -> DataFrame:
-    """Vectors for (entity, entity_id, embed_text) rows; failures keep a null vector and an error."""
+def embed(texts: DataFrame, encoder=None, mode: str = "document", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Vectors for (entity, entity_id, embed_text) rows; failures keep a null vector and an error.
+
+    The columns named in ``keep`` are carried along.
+    """
     enc = encoder or HashingEncoder()
     dims = enc.dims
 
@@ -135,9 +141,11 @@ def embed(texts: DataFrame, encoder=None, mode: str = "document") -> DataFrame:
             yield pd.DataFrame({
                 "entity": pdf["entity"], "entity_id": pdf["entity_id"],
                 "embed_text": pdf["embed_text"], "embedding": out_vec, "error": out_err,
+                **{column: pdf[column] for column in keep},
             })
 
-    return texts.select("entity", "entity_id", "embed_text").mapInPandas(run, EMBED_SCHEMA)
+    schema = T.StructType([*EMBED_SCHEMA, *(texts.schema[column] for column in keep)])
+    return texts.select("entity", "entity_id", "embed_text", *keep).mapInPandas(run, schema)
 
 
 def embed_report(embedded: DataFrame) -> DataFrame:

@@ -74,19 +74,22 @@ def search_phrases(activity: DataFrame) -> DataFrame:
     return activity.where("action = 'search'").select(phrase.alias("search_text")).where("search_text IS NOT NULL").distinct()
 
 
-def nearest_texts(phrases: DataFrame, embedded: DataFrame, ratings: DataFrame, k: int = 5) -> DataFrame:
+def nearest_texts(phrases: DataFrame, embedded: DataFrame, ratings: DataFrame | None = None, k: int = 5) -> DataFrame:
     """search_text, entity, rank, entity_id and similarity of each phrase's ``k`` nearest texts of every kind.
 
     ``phrases`` has query_id, search_text and embedding; ``embedded`` has entity, entity_id and embedding. Reviews
-    must have a rating, in ``ratings`` (entity_id, rating), that the phrase's words allow.
+    must have a rating, in ``ratings`` (entity_id, rating), that the phrase's words allow. Without ``ratings``,
+    ``embedded`` has the rating itself, so no vector has to travel to it.
     """
     bits = F.aggregate(rating_intent("search_text"), F.lit(0), lambda total, r: total + F.pow(F.lit(2), r).cast("int"))
     queries = phrases.select("query_id", F.col("embedding").alias("vec"),
                              F.coalesce(bits, F.lit(search.ANY_TAG)).alias("allowed"))
     found = None
     for entity in ("product", "review", "customer"):
-        points = embedded.where(F.col("entity") == entity).select(F.col("entity_id").alias("id"), F.col("embedding").alias("vec"))
-        if entity == "review":
+        points = embedded.where(F.col("entity") == entity).withColumnsRenamed({"entity_id": "id", "embedding": "vec"})
+        if entity == "review" and ratings is None:
+            points = points.withColumn("tag", F.coalesce("rating", F.lit(0)))
+        elif entity == "review":
             points = points.join(ratings.select(F.col("entity_id").alias("id"), F.coalesce("rating", F.lit(0)).alias("tag")), "id")
         else:
             points = points.withColumn("tag", F.lit(0))

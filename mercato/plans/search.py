@@ -26,10 +26,10 @@ def _categories_per_customer(i: Inputs) -> DataFrame:
                                        i.core("categories"))
 
 
-def _texts(i: Inputs) -> DataFrame:
+def _texts(i: Inputs, keep: tuple[str, ...] = ()) -> DataFrame:
     return embedding.entity_texts(
         embedding.product_embedding_text(i.core("products"), i.core("categories")),
-        embedding.review_embedding_text(i.core("reviews")),
+        embedding.review_embedding_text(i.core("reviews"), keep),
         embedding.customer_profile_text(i.core("customers"), _categories_per_customer(i)),
     )
 
@@ -126,18 +126,17 @@ def answer_search_phrases(spark: SparkSession, root: str, k: int = 5) -> DataFra
     The encoder is fitted to the candidates' texts. Texts and phrases that it fails on are stored beside the answers.
     """
     i = Inputs(spark, root)
-    texts = _texts(i).checkpoint()
+    texts = _texts(i, keep=("rating",)).fillna(0, "rating").checkpoint()
     encoder = phrases.CorpusEncoder(phrases.fit_weights(texts))
-    documents = embedding.embed(texts, encoder, "document").checkpoint()
+    documents = embedding.embed(texts, encoder, "document", keep=("rating",)).checkpoint()
     asked = phrases.search_phrases(i.raw("customer_activity")).select(
         F.lit("query").alias("entity"), F.monotonically_increasing_id().alias("entity_id"), F.col("search_text").alias("embed_text"))
     asked = embedding.embed(asked.checkpoint(), encoder, "query").checkpoint()
     answers = phrases.nearest_texts(
         asked.where("embedding IS NOT NULL").select(
             F.col("entity_id").alias("query_id"), F.col("embed_text").alias("search_text"), "embedding"),
-        documents.where("embedding IS NOT NULL"),
-        i.core("reviews").select(F.col("review_id").alias("entity_id"), "rating"), k)
-    failed = documents.unionByName(asked).where("embedding IS NULL").drop("embedding")
+        documents.where("embedding IS NOT NULL"), k=k)
+    failed = documents.drop("rating").unionByName(asked).where("embedding IS NULL").drop("embedding")
     return Store(spark, store_for(spark, root)).publish("phrase_answers", {"answers": answers, "failed": failed}).read("answers")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mercato.config import store_for
 from mercato.functions.ratings import INTENT_RULES
 from mercato.functions.vectors import parse_vector_text
-from mercato.operators import search
+from mercato.operators import embedding, phrases, search
 from mercato.operators.embedding import vector_text_export
 from mercato.plans import search as jobs
 from mercato.plans.inputs import Inputs
@@ -94,3 +94,17 @@ def test_importing_vectors_twice_changes_nothing_and_lists_failures(spark, data_
     assert all(np.allclose(v, newest[k][1], atol=1e-7) for k, (_, v) in got.items())
     listed = Store(spark, store_for(spark, root)).read("failed_vector_texts", "texts")
     assert {r.vector_id for r in listed.collect()} == failed
+
+
+def test_ratings_stay_with_embedded_reviews(spark):
+    """Made-up reviews: their vectors meet the phrases without being joined to a table of ratings first."""
+    texts = spark.createDataFrame(
+        [("review", i, f"sturdy lamp {i}", 1 + i % 5) for i in range(20)],
+        "entity string, entity_id long, embed_text string, rating int")
+    embedded = embedding.embed(texts, keep=("rating",)).checkpoint()
+    asked = embedding.embed(spark.createDataFrame(
+        [("query", 1, "excellent lamp")], "entity string, entity_id long, embed_text string"), mode="query").select(
+        F.col("entity_id").alias("query_id"), F.col("embed_text").alias("search_text"), "embedding")
+    found = phrases.nearest_texts(asked, embedded).collect()
+    assert len(found) == 5
+    assert {1 + r["entity_id"] % 5 for r in found} <= {4, 5}
