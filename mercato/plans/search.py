@@ -181,16 +181,17 @@ def lookalike_evidence(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     hits = search.search_lookalike_customers(
         i.core("customers"), _categories_per_customer(i), i.raw("search_vectors"),
-        i.raw("customer_activity"))
+        i.raw("customer_activity")).select("query_id", "rank", "customer_id").checkpoint()
+    # Read twice: only purchases of customers that were found are looked up.
+    found = i.core("customers").join(hits, "customer_id", "left_semi")
     recent = reports.customer_recent_purchases(
-        i.core("customers"), i.core("orders"), i.core("order_items"), i.core("products"))
+        found, i.core("orders"), i.core("order_items"), i.core("products"))
     purchases = recent.groupBy("customer_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "product_name"))),
                     lambda x: x["product_name"]).alias("recent_purchases"))
     ratings = reports.customer_avg_rating(i.core("reviews"))
     return (
-        hits.select("query_id", "rank", "customer_id")
-        .join(purchases, "customer_id", "left")
+        hits.join(purchases, "customer_id", "left")
         .join(ratings, "customer_id", "left")
         .select("query_id", "rank", "customer_id",
                 F.coalesce("recent_purchases", F.array().cast("array<string>")).alias("recent_purchases"),

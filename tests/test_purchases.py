@@ -39,3 +39,11 @@ def test_order_lines_travel_only_to_their_products_and_orders(shop):
     assert sorted(map(tuple, found.collect())) == [(1, "Games, Office"), (2, "Office"), (3, "Office")]
     # Nothing but a join deals lines out by order or product.
     assert not re.search(r"hashpartitioning\(order_id#\d+L?, \w+_", _plan(found))
+
+
+def test_only_lines_of_the_customers_asked_for_get_their_product_names(shop):
+    found = reports.customer_recent_purchases(
+        shop["customers"].where("customer_id = 1"), shop["orders"], shop["items"], shop["products"])
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 102, "ball"), (1, 2, 101, "ink"), (1, 3, 100, "pen")]
+    joins = re.findall(r"SortMergeJoin \[(\w+)#", _plan(found))
+    assert joins[:3] == ["product_id", "order_id", "customer_id"]
