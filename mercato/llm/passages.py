@@ -97,12 +97,15 @@ def _in_common(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return seen.sum(1)
 
 
-def _first_alike(key, doc, word, packed):
-    """For each window the one of the smallest document among those with its min-hash and its surroundings."""
+def _first_alike(key, doc, packed):
+    """For each window the one of the smallest document among those with its min-hash and its surroundings.
+
+    Windows of one document keep their order.
+    """
     group = key
     for column in np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64).T:
         group = mix(group + column)
-    order = np.lexsort((word, doc, group))
+    order = np.lexsort((doc, group))
     first = np.empty(len(key), np.int64)
     first[order] = order[_begins(group[order])]
     return first
@@ -205,6 +208,25 @@ def _distinct(pairs: np.ndarray) -> np.ndarray:
     return pairs[keep]
 
 
+def _pack_hashes(hashes: np.ndarray) -> bytes:
+    """The upper 48 bits: the few windows that then meet by chance are told apart by their surroundings."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpack_hashes(data: bytes) -> np.ndarray:
+    return np.pad(np.frombuffer(data, np.uint8).reshape(-1, 6), ((0, 0), (2, 0))).view("<u8").ravel().astype(np.uint64)
+
+
+def _pack_ids(ids: np.ndarray) -> bytes:
+    """Differences, first the lowest byte of all, then the next: Spark's compression leaves little of the zeros."""
+    return np.diff(ids, prepend=np.int64(0)).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_ids(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view("<i8").ravel(), dtype=np.int64)
+
+
 def _scatter(bits: int, width: int, enough: float):
     """Windows by part of the hash space; frequent min-hashes leave only windows that others agree with."""
     def run(batches):
@@ -213,7 +235,7 @@ def _scatter(bits: int, width: int, enough: float):
             ids = keys.to_numpy(zero_copy_only=False).astype(np.int64)
             at = np.sort(compact_windows(mix(shingles + np.uint64(1)), edges, width))
             text = np.searchsorted(edges, at, "right") - 1
-            key, doc, word = shingles[at], ids[text], at - edges[text]
+            key, doc = shingles[at], ids[text]
             context = _context(shingles, edges, at, text)
             packed = context[:, ::2] << 4 | context[:, 1::2]
             _, place, counts = np.unique(key, return_inverse=True, return_counts=True)
@@ -222,11 +244,11 @@ def _scatter(bits: int, width: int, enough: float):
             keep = np.ones(len(key), bool)
             if len(often):
                 # A window whose surroundings equal those of a smaller document needs no other partner.
-                first = often[_first_alike(key[often], doc[often], word[often], packed[often])]
+                first = often[_first_alike(key[often], doc[often], packed[often])]
                 keep[often] = first == often
                 again = often[(doc[first] != doc[often]) & ((context[often] != 0).sum(1) >= enough)]
                 found = _distinct(np.column_stack([doc[again], doc[first[np.searchsorted(often, again)]]]))
-                out.append((-1 - int(ids[0] & 0xFFFF), found[:, 0].tobytes(), found[:, 1].tobytes(), b"", b""))
+                out.append((-1 - int(ids[0] & 0xFFFF), found[:, 0].tobytes(), found[:, 1].tobytes(), b""))
             high = (key >> np.uint64(64 - bits)).astype(np.int32)
             order = np.argsort(high.astype(np.uint16) if bits <= 16 else high, kind="stable")
             order = order[keep[order]]
@@ -234,12 +256,11 @@ def _scatter(bits: int, width: int, enough: float):
             cuts = np.flatnonzero(np.diff(high, prepend=-1))
             for a, b in zip(cuts, np.append(cuts[1:], len(order))):
                 rows = order[a:b]
-                out.append((int(high[a]), key[rows].tobytes(), doc[rows].tobytes(),
-                            word[rows].astype(np.int32).tobytes(), packed[rows].tobytes()))
+                out.append((int(high[a]), _pack_hashes(key[rows]), _pack_ids(doc[rows]), packed[rows].tobytes()))
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(zip(*out))],
-                    names=["part", "a", "b", "c", "d"])
+                    names=["part", "a", "b", "c"])
     return run
 
 
@@ -250,13 +271,15 @@ def _meet(enough: float, stretch: int, needed: int):
 
         if table["part"][0].as_py() < 0:
             return pa.table({"doc": joined("a", np.int64), "other": joined("b", np.int64)})
-        key, doc, word = joined("a", np.uint64), joined("b", np.int64), joined("c", np.int32)
-        order = np.lexsort((word, doc, key))
+        key = _unpack_hashes(b"".join(table["a"].to_pylist()))
+        doc = np.concatenate([_unpack_ids(ids) for ids in table["b"].to_pylist()])
+        # Windows of one document come in the order of its text, and stay in it.
+        order = np.lexsort((doc, key))
         again = np.zeros(len(key) + 1, bool)
         again[1:-1] = key[order][1:] == key[order][:-1]
         rows = order[again[1:] | again[:-1]]
-        key, doc, packed = key[rows], doc[rows], joined("d", np.uint8).reshape(-1, AROUND)[rows]
-        first = _first_alike(key, doc, word[rows], packed)
+        key, doc, packed = key[rows], doc[rows], joined("c", np.uint8).reshape(-1, AROUND)[rows]
+        first = _first_alike(key, doc, packed)
         whole = ((packed >> 4 != 0).sum(1) + (packed & 15 != 0).sum(1) >= enough) & (doc[first] != doc)
         same = np.column_stack([doc, doc[first]])[whole]
         rows = np.flatnonzero(first == np.arange(len(first)))
@@ -447,7 +470,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(6, (size * 2 // (6 * width * WINDOWS_A_PART)).bit_length())
     pairs = (
-        source.mapInArrow(_scatter(bits, width, enough), "part int, a binary, b binary, c binary, d binary")
+        source.mapInArrow(_scatter(bits, width, enough), "part int, a binary, b binary, c binary")
         .groupBy("part").applyInArrow(_meet(enough, stretch, needed), "doc bigint, other bigint").distinct())
     # The shorter text of a pair travels to the longer one, so a very long text moves once and not to each partner.
     sizes = source.groupBy("key").agg(F.max(F.octet_length("text")).alias("size"))
@@ -458,17 +481,18 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     pairs = written(pairs.select(
         F.when(shorter, F.col("doc")).otherwise(F.col("other")).alias("short"),
         F.when(shorter, F.col("other")).otherwise(F.col("doc")).alias("long")), "pairs")
+    # Both joins take the texts as they are, so Spark shuffles them once for the two; names follow after each join.
     texts = source.mapInArrow(_shrink, "key bigint, text binary")
-    short, long = (texts.select(F.col("key").alias(k), F.col("text").alias(f"{k}_text")) for k in ("short", "long"))
-    long = long.join(pairs.select("long").distinct(), "long", "left_semi")
+    short = pairs.join(texts, F.col("short") == F.col("key")).select("short", "long", F.col("text").alias("short_text"))
+    long = texts.join(pairs.select("long").distinct(), F.col("key") == F.col("long"), "left_semi")
     # Passages are kept in the document with the smaller key.
     swapped = F.col("short") > F.col("long")
     columns = "doc bigint, first_word bigint, n_words bigint, kept_in bigint"
     return (
-        pairs.join(short, "short").join(long, "long").select(
+        short.join(long, F.col("long") == F.col("key")).select(
             F.greatest("short", "long").alias("doc"), F.least("short", "long").alias("other"),
-            F.when(swapped, F.col("short_text")).otherwise(F.col("long_text")).alias("one"),
-            F.when(swapped, F.col("long_text")).otherwise(F.col("short_text")).alias("two"))
+            F.when(swapped, F.col("short_text")).otherwise(F.col("text")).alias("one"),
+            F.when(swapped, F.col("text")).otherwise(F.col("short_text")).alias("two"))
         .mapInArrow(_verify(min_words, share), columns)
         .groupBy("doc").agg(F.collect_list(F.struct("first_word", "n_words", "kept_in")).alias("found"))
         .mapInArrow(_widest, columns).withColumnRenamed("doc", key)

@@ -12,6 +12,7 @@ import re
 import subprocess
 import sys
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +155,32 @@ def test_passages_of_common_phrases_are_found(spark):
     assert found == {(i + 1, i) for i in range(0, len(rows), 2)}
 
 
+def test_texts_with_passages_are_shuffled_once(spark, docs):
+    """Where joins shuffle, as on large tables, both sides of a pair take their text from the same shuffle."""
+    large = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in large}
+    try:
+        for name, value in large.items():
+            spark.conf.set(name, value)
+        plan = passages.repeated_passages(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("MapInArrow _shrink") == 1
+
+
+def test_windows_are_sent_in_little_more_than_their_surroundings():
+    rng = random.Random(5)
+    ids = [*range(1_000_000, 1_000_300), -(1 << 63), (1 << 63) - 1, 0]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(ids, pa.int64()), pa.array([" ".join(sentence(rng, 200)).encode() for _ in ids], pa.binary())], names=["key", "text"])
+    rows = [r for sent in passages._scatter(2, 16, 40.0)([batch]) for r in sent.to_pylist()]
+    windows = sum(len(r["c"]) for r in rows) // passages.AROUND
+    size = sum(len(pa.compress(r[c], "lz4_raw", asbytes=True)) for r in rows for c in "abc")
+    assert size < (passages.AROUND + 9) * windows
+    assert {int(i) for r in rows for i in passages._unpack_ids(r["b"])} == set(ids)
+
+
 def test_quality_measures_match_a_plain_count(docs, texts):
     got = {r.doc_id: r for r in quality_rules.apply_rules(docs).collect()}
     for i, t in texts:
